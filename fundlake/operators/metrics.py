@@ -44,18 +44,19 @@ def category_latest(nav: DataFrame) -> DataFrame:
     return nav.groupBy("category").agg(F.max("date").alias("latest"))
 
 
-def _with_running_sums(nav: DataFrame) -> DataFrame:
+def _with_running_sums(rows: DataFrame) -> DataFrame:
     g = F.coalesce(F.col("growth"), F.lit(0.0))
     scaled = F.round(g * F.lit(float(GROWTH_SCALE))).cast("decimal(38,0)")
     w = Window.partitionBy(*FUND).orderBy("_day")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return nav.select(
+    carried = [c for c in ("first_date", "last_date", "watermark", "latest") if c in rows.columns]
+    return rows.select(
         *FUND,
         "date",
         "acc_nav",
+        *carried,
         day_number(F.col("date")).alias("_day"),
-        *[c for c in ("first_day", "last_day", "emit_after", "latest") if c in nav.columns],
         g.alias("_g"),
         scaled.alias("_gi"),
     ).select(
@@ -89,31 +90,22 @@ def compute(
     active_only: bool = True,
     start: str = schemas.HISTORY_START,
     latest: DataFrame | None = None,
-    bounds: DataFrame | None = None,
-    emit_after: DataFrame | None = None,
 ) -> DataFrame:
     """Metric rows for observed NAV dates.
 
-    nav: category, fund, date, acc_nav, growth (unique per key).
+    nav: category, fund, date, acc_nav, growth (unique per key).  When ``nav``
+    is only a look-back slice of the stored history, its rows carry the fund's
+    whole-history ``first_date`` and ``last_date``; a ``watermark`` column limits
+    the output to later rows.
     latest: per-category latest date; computed from ``nav`` when omitted.
-    bounds: per-fund (category, fund, first_date, last_date) over the whole
-      stored history, for when ``nav`` holds only a look-back slice.
-    emit_after: per-fund (category, fund, watermark); only later rows are output.
     """
     if latest is None:
         latest = category_latest(nav)
     # One row per category: categories come from the fixed type dictionary, so the broadcast is bounded.
     rows = nav.join(F.broadcast(latest), "category")
-    if bounds is not None:
-        rows = rows.join(
-            bounds.select(*FUND, day_number(F.col("first_date")).alias("first_day"), day_number(F.col("last_date")).alias("last_day")),
-            list(FUND),
-        )
-    if emit_after is not None:
-        rows = rows.join(emit_after.select(*FUND, F.col("watermark").alias("emit_after")), list(FUND))
     summed = _with_running_sums(rows)
-    first = F.col("first_day") if bounds is not None else F.col("_first_day")
-    last = F.col("last_day") if bounds is not None else F.col("_last_day")
+    first = day_number(F.col("first_date")) if "first_date" in nav.columns else F.col("_first_day")
+    last = day_number(F.col("last_date")) if "last_date" in nav.columns else F.col("_last_day")
     acc_offsets, sum_offsets = _offsets()
     looked = summed.select(
         "*",
@@ -150,8 +142,8 @@ def compute(
     keep = (i >= 7) & (F.col("date") > lit_date(start))
     if active_only:
         keep = keep & (last == day_number(F.col("latest")))
-    if emit_after is not None:
-        keep = keep & (F.col("date") > F.col("emit_after"))
+    if "watermark" in nav.columns:
+        keep = keep & (F.col("date") > F.col("watermark"))
     return looked.where(keep).select(*FUND, "date", *out)
 
 

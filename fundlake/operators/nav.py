@@ -38,25 +38,25 @@ def ingest_rejects(validation: DataFrame, worklist: DataFrame) -> DataFrame:
     return joined.select("category", "fund", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def last_point_per_date(points: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Keep the point at the largest array position of each (category, fund, date)."""
+def last_point_per_date(points: DataFrame, carry: tuple[str, ...] = (), key: tuple[str, ...] = FUND) -> DataFrame:
+    """Keep the point at the largest array position of each (series key, date)."""
     return (
-        points.groupBy(*FUND, *carry, "date")
+        points.groupBy(*key, *carry, "date")
         .agg(F.max_by(F.struct("unit_nav", "acc_nav"), F.col("pos")).alias("_pt"))
-        .select(*FUND, *carry, "date", F.col("_pt.unit_nav").alias("unit_nav"), F.col("_pt.acc_nav").alias("acc_nav"))
+        .select(*key, *carry, "date", F.col("_pt.unit_nav").alias("unit_nav"), F.col("_pt.acc_nav").alias("acc_nav"))
     )
 
 
-def _fund_order() -> Window:
-    return Window.partitionBy(*FUND).orderBy("date")
+def _series_order(key: tuple[str, ...]) -> Window:
+    return Window.partitionBy(*key).orderBy("date")
 
 
-def repair_acc_nav(points: DataFrame) -> DataFrame:
+def repair_acc_nav(points: DataFrame, key: tuple[str, ...] = FUND) -> DataFrame:
     """Fill a missing accumulated NAV as A[k] + (U[t] - U[k]), k the last reported point, else U[t].
 
     Adds ``acc_nav_reported`` (the published value) and ``repaired``.
     """
-    running = _fund_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = _series_order(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     anchor = F.last(F.when(F.col("acc_nav").isNotNull(), F.struct("acc_nav", "unit_nav")), ignorenulls=True).over(running)
     repaired = F.coalesce(F.col("acc_nav"), anchor["acc_nav"] + (F.col("unit_nav") - anchor["unit_nav"]), F.col("unit_nav"))
     return points.select(
@@ -66,13 +66,13 @@ def repair_acc_nav(points: DataFrame) -> DataFrame:
     ).withColumn("acc_nav", repaired)
 
 
-def growth_after(repaired: DataFrame, watermark: Column) -> DataFrame:
+def growth_after(repaired: DataFrame, watermark: Column, key: tuple[str, ...] = FUND) -> DataFrame:
     """Growth over points dated on or after the watermark; rows dated after it are emitted.
 
     growth = (A[t] - A[t-1]) / U[t-1] against the previous such point, null when
     U[t-1] is 0, and 0 for a point without one.
     """
-    w = _fund_order()
+    w = _series_order(key)
     anchored = repaired.where(F.col("date") >= watermark)
     prev_acc = F.lag("acc_nav").over(w)
     prev_unit = F.lag("unit_nav").over(w)
@@ -80,12 +80,17 @@ def growth_after(repaired: DataFrame, watermark: Column) -> DataFrame:
     return anchored.withColumn("growth", growth).where(F.col("date") > watermark)
 
 
-def derive_nav(points: DataFrame, watermark: Column) -> DataFrame:
-    """points (category, fund, pos, date, unit_nav, acc_nav [, watermark]) to NAV rows after the watermark."""
+def derive_nav(points: DataFrame, watermark: Column, key: tuple[str, ...] = FUND) -> DataFrame:
+    """points (category, fund, pos, date, unit_nav, acc_nav [, watermark]) to NAV rows after the watermark.
+
+    ``key`` names one series; it is (category, fund) for a build and adds the
+    fetch_id when several payloads of a fund are derived side by side.  One
+    hash exchange on (category, fund) serves the dedup and both window passes.
+    """
     carry = ("watermark",) if "watermark" in points.columns else ()
-    deduped = last_point_per_date(points.repartition(*FUND), carry)
-    rows = growth_after(repair_acc_nav(deduped), watermark)
-    return rows.select("category", "fund", "date", "unit_nav", "acc_nav", "growth")
+    deduped = last_point_per_date(points.repartition(*FUND), carry, key)
+    rows = growth_after(repair_acc_nav(deduped, key), watermark, key)
+    return rows.select(*key, "date", "unit_nav", "acc_nav", "growth")
 
 
 def chosen_points(scanned: DataFrame, choice: DataFrame, prepare=None) -> DataFrame:

@@ -114,7 +114,7 @@ def series_mismatch_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     t = FundTables(spark, landing_dir)
     choice = broadcast_if_small(t.choice.select("category", "fund", "fetch_id"))
     rows = spread(t.scanned.join(choice.select("fetch_id", "category"), "fetch_id"))
-    lengths = pl.series_lengths(pl.parse(rows, ("category",))).select("category", "fund", "fetch_id", "n_unit", "n_acc")
+    lengths = pl.series_lengths(pl.parse(rows, ("category",)), ("category",)).select("category", "fund", "fetch_id", "n_unit", "n_acc")
     diff = F.col("n_unit") - F.col("n_acc")
     return (
         lengths.dropDuplicates(["category", "fund"])
@@ -135,15 +135,13 @@ def nav_revision_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Past NAV values that the provider revised between fetches."""
     t = FundTables(spark, landing_dir)
     readable = t.validation.where(F.col("reason").isNull()).select("fetch_id", "fund", "as_of", "fetched_at")
-    tagged = readable.join(t.worklist, "fund").select("fetch_id", "category", "as_of")
-    keep = ("category", "as_of")
+    tagged = readable.join(t.worklist, "fund").select("fetch_id", "category")
+    keep = ("category",)
     rows = spread(t.scanned.join(tagged, "fetch_id"))
     points = pl.aligned_points(pl.parse(rows, keep), keep)
     # Landed copies of one fetch repeat its points; the fetch_id in the key collapses them.
-    per_payload = points.groupBy("category", "fund", "fetch_id", "as_of", "date").agg(
-        F.max_by("unit_nav", "pos").alias("unit_nav")
-    )
-    per_payload = per_payload.join(readable.select("fetch_id", "fetched_at"), "fetch_id")
+    per_payload = points.groupBy("category", "fund", "fetch_id", "date").agg(F.max_by("unit_nav", "pos").alias("unit_nav"))
+    per_payload = per_payload.join(readable.select("fetch_id", "as_of", "fetched_at"), "fetch_id")
     grouped = per_payload.groupBy("category", "fund", "date").agg(
         F.countDistinct("fetch_id").alias("n_payloads"),
         F.countDistinct("unit_nav").alias("n_values"),

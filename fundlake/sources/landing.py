@@ -26,3 +26,25 @@ def read_catalog_payloads(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def read_fund_types(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.schema(schemas.FUND_TYPES).parquet(_path(landing_dir, "fund_types"))
+
+
+def stream_nav_payloads(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The landed NAV payload table as a file stream: each new landed file is new input.
+
+    The table may be a single Parquet file or a folder of files; a single file
+    is streamed through its parent folder with a file-name filter.
+    """
+    reader = spark.readStream.schema(schemas.NAV_PAYLOADS)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    path = _path(landing_dir, "nav_payloads")
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", "nav_payloads.parquet").parquet(landing_dir)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -182,9 +182,10 @@ def aligned_points(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def series_lengths(parsed: DataFrame) -> DataFrame:
+def series_lengths(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Element counts of both series of each readable payload."""
     return parsed.select(
+        *keep,
         "fetch_id",
         "fund",
         F.size("unit").cast("long").alias("n_unit"),
