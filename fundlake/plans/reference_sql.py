@@ -1,3 +1,292 @@
-"""Reference SQL, for DuckDB over the landed tables, of queries whose result SQL can state exactly."""
+"""Reference SQL, for DuckDB over the landed tables (views nav_payloads, catalog_payloads, fund_types).
 
-ORACLE_QUERIES: dict[str, str] = {}
+Each statement restates what a query returns in plain SQL, independently of
+the Spark plan: the metrics use a materialised daily calendar with row lags,
+where the Spark job uses as-of RANGE frames, so agreement checks both.  The
+statements share one chain of common table expressions.
+"""
+
+from __future__ import annotations
+
+from fundlake import schemas
+from fundlake.operators.catalog import BACK_END_MARK
+from fundlake.sources import payloads as pl
+
+
+def _q(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _between(col: str, start: str, end: str) -> str:
+    """Text after the first ``start`` in ``col`` and before the next ``end``."""
+    s, e, n = _q(start), _q(end), len(start)
+    body = f"substr({col}, strpos({col}, {s}) + {n})"
+    return (
+        f"CASE WHEN strpos({col}, {s}) > 0 AND strpos({body}, {e}) > 0 "
+        f"THEN substr({col}, strpos({col}, {s}) + {n}, strpos({body}, {e}) - 1) END"
+    )
+
+
+_INT = "('BIGINT', 'UBIGINT')"
+_NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+CTE_CATALOG = f"""
+cat_chunks AS (
+  SELECT chunk_id, fetched_at,
+         regexp_extract(payload, '(?s)^\\s*var r = (.*);\\s*$', 1) AS body
+  FROM catalog_payloads
+  WHERE regexp_full_match(payload, '(?s)\\s*var r = (.*);\\s*') AND json_valid(regexp_extract(payload, '(?s)^\\s*var r = (.*);\\s*$', 1))
+    AND json_type(regexp_extract(payload, '(?s)^\\s*var r = (.*);\\s*$', 1)) = 'ARRAY'
+),
+cat_elems AS (
+  SELECT chunk_id, fetched_at, unnest(json_extract(body, '$[*]')) AS rec,
+         generate_subscripts(json_extract(body, '$[*]'), 1) - 1 AS pos
+  FROM cat_chunks
+),
+cat_records AS (
+  SELECT chunk_id, fetched_at, CAST(pos AS INTEGER) AS pos,
+         CASE WHEN json_type(rec) = 'ARRAY' THEN json_extract_string(rec, '$[0]') END AS fund,
+         CASE WHEN json_type(rec) = 'ARRAY' THEN json_extract_string(rec, '$[2]') END AS name,
+         CASE WHEN json_type(rec) = 'ARRAY' THEN json_extract_string(rec, '$[3]') END AS label
+  FROM cat_elems
+),
+cat_coded AS (
+  SELECT r.*, t.type_code, t.category
+  FROM cat_records r LEFT JOIN fund_types t
+    ON regexp_replace(r.label, '^\\s+|\\s+$', '', 'g') = t.label
+),
+catalog AS (
+  SELECT DISTINCT fund, name, type_code, category
+  FROM cat_coded
+  WHERE fund IS NOT NULL AND name IS NOT NULL AND label IS NOT NULL AND type_code IS NOT NULL
+    AND NOT contains(name, '{BACK_END_MARK}')
+),
+worklist AS (
+  SELECT DISTINCT category, fund FROM catalog WHERE category IS NOT NULL
+)"""
+
+_T = "t"
+CTE_PAYLOADS = f"""
+scan AS (
+  SELECT DISTINCT ON (fetch_id) fetch_id,
+         regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\\.js$', '') AS fund,
+         fetched_at, status, payload
+  FROM nav_payloads
+),
+txt AS (
+  SELECT fetch_id, fund, fetched_at, status,
+         CASE WHEN starts_with(payload, chr(65279)) THEN substr(payload, 2) ELSE payload END AS t
+  FROM scan
+),
+sliced AS (
+  SELECT fetch_id, fund, fetched_at,
+         (t IS NULL OR regexp_full_match(t, '\\s*')) AS blank,
+         {_between(_T, pl.HEADER_START, pl.HEADER_END)} AS h,
+         {_between(_T, pl.UNIT_START, pl.UNIT_END)} AS u_txt,
+         {_between(_T, pl.ACC_START, pl.ACC_END)} AS a_txt
+  FROM txt
+),
+checked AS (
+  SELECT fetch_id, fund, fetched_at, blank, u_txt, a_txt,
+         CASE WHEN regexp_full_match(h, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              THEN CAST(try_strptime(h, '%Y-%m-%d %H:%M:%S') AS DATE) END AS hdr_date,
+         coalesce(CASE WHEN json_valid(u_txt) THEN json_type(u_txt) = 'ARRAY' AND json_array_length(u_txt) > 0
+           AND list_bool_and(list_transform(json_extract(u_txt, '$[*]'),
+                 lambda e: json_type(e) = 'OBJECT' AND json_type(e, '$.x') IN {_INT} AND json_type(e, '$.y') IN {_NUM})) END, false) AS unit_ok,
+         coalesce(CASE WHEN json_valid(a_txt) THEN json_type(a_txt) = 'ARRAY' AND json_array_length(a_txt) > 0
+           AND list_bool_and(list_transform(json_extract(a_txt, '$[*]'),
+                 lambda e: json_type(e) = 'ARRAY' AND json_array_length(e) = 2
+                      AND json_type(e, '$[1]') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))) END, false) AS acc_ok
+  FROM sliced
+),
+validation AS (
+  SELECT fetch_id, fund, fetched_at,
+         CASE WHEN NOT blank THEN hdr_date END AS as_of,
+         CASE WHEN blank THEN 'missing_payload'
+              WHEN hdr_date IS NULL THEN 'bad_header'
+              WHEN NOT unit_ok THEN 'bad_unit_series'
+              WHEN NOT acc_ok THEN 'bad_acc_series' END AS reason,
+         u_txt, a_txt
+  FROM checked
+)"""
+
+CTE_NAV = """
+choice AS (
+  SELECT category, fund, fetch_id, as_of, fetched_at FROM (
+    SELECT w.category, v.fund, v.fetch_id, v.as_of, v.fetched_at,
+           row_number() OVER (PARTITION BY w.category, v.fund ORDER BY v.as_of DESC, v.fetched_at DESC, v.fetch_id DESC) AS rn
+    FROM validation v JOIN worklist w ON v.fund = w.fund
+    WHERE v.reason IS NULL)
+  WHERE rn = 1
+),
+chosen_lists AS (
+  SELECT c.category, c.fund, c.fetch_id,
+         list_transform(json_extract(v.u_txt, '$[*]'), lambda e: CAST(json_extract_string(e, '$.x') AS BIGINT)) AS xs,
+         list_transform(json_extract(v.u_txt, '$[*]'), lambda e: CAST(json_extract_string(e, '$.y') AS DOUBLE)) AS ys,
+         list_transform(json_extract(v.a_txt, '$[*]'), lambda e: TRY_CAST(json_extract_string(e, '$[1]') AS DOUBLE)) AS accs
+  FROM choice c JOIN validation v ON c.fetch_id = v.fetch_id
+),
+aligned AS (
+  SELECT category, fund, fetch_id, CAST(i - 1 AS INTEGER) AS pos,
+         DATE '1970-01-01' + CAST(floor((xs[i] + 28800000) / 86400000.0) AS INTEGER) AS date,
+         ys[i] AS unit_nav,
+         CASE WHEN i <= len(accs) THEN accs[i] END AS acc_nav
+  FROM (SELECT *, generate_subscripts(xs, 1) AS i FROM chosen_lists)
+),
+last_points AS (
+  SELECT category, fund, date, unit_nav, acc_nav FROM (
+    SELECT *, row_number() OVER (PARTITION BY category, fund, date ORDER BY pos DESC) AS rn FROM aligned)
+  WHERE rn = 1
+),
+repaired AS (
+  SELECT category, fund, date, unit_nav, acc_nav AS acc_nav_reported,
+         coalesce(acc_nav,
+                  last_value(acc_nav IGNORE NULLS) OVER w
+                    + (unit_nav - last_value(CASE WHEN acc_nav IS NOT NULL THEN unit_nav END IGNORE NULLS) OVER w),
+                  unit_nav) AS acc_nav,
+         acc_nav IS NULL AS repaired
+  FROM last_points
+  WINDOW w AS (PARTITION BY category, fund ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+grown AS (
+  SELECT category, fund, date, unit_nav, acc_nav,
+         CASE WHEN lag(unit_nav) OVER w IS NULL THEN 0.0
+              WHEN lag(unit_nav) OVER w = 0 THEN NULL
+              ELSE (acc_nav - lag(acc_nav) OVER w) / lag(unit_nav) OVER w END AS growth
+  FROM repaired
+  WHERE date >= DATE '2015-01-01'
+  WINDOW w AS (PARTITION BY category, fund ORDER BY date)
+),
+nav AS (
+  SELECT category, fund, date, unit_nav, acc_nav, growth FROM grown WHERE date > DATE '2015-01-01'
+)"""
+
+
+def _metric_select() -> str:
+    cols = []
+    for h in schemas.HORIZONS:
+        cols.append(
+            f"CASE WHEN i >= {h} THEN (acc_nav - lag(acc_nav, {h}) OVER w) / NULLIF(lag(acc_nav, {h}) OVER w, 0) END AS ret_{h}d"
+        )
+    for q, lag in schemas.QUARTER_LAGS:
+        a, b = f"lag(acc_nav, {lag}) OVER w", f"lag(acc_nav, {lag + 90}) OVER w"
+        cols.append(f"CASE WHEN i >= {lag + 90} THEN ({a} - {b}) / NULLIF({b}, 0) END AS ret_{q}")
+
+    def var(end_lag: int, n: int) -> str:
+        s1 = f"(coalesce(lag(s1, {end_lag}) OVER w, 0) - coalesce(lag(s1, {end_lag + n}) OVER w, 0))" if end_lag else f"(s1 - coalesce(lag(s1, {n}) OVER w, 0))"
+        s2 = f"(coalesce(lag(s2, {end_lag}) OVER w, 0) - coalesce(lag(s2, {end_lag + n}) OVER w, 0))" if end_lag else f"(s2 - coalesce(lag(s2, {n}) OVER w, 0))"
+        # The numerator is an exact integer; converting it through its decimal text rounds it correctly.
+        return f"CAST(CAST({n} * {s2} - {s1} * {s1} AS VARCHAR) AS DOUBLE) / {float(n * (n - 1))} / (1e24 / 100.0)"
+
+    for h in schemas.HORIZONS:
+        cols.append(f"CASE WHEN i >= {h} THEN {var(0, h + 1)} END AS var_{h}d")
+    for q, lag in schemas.QUARTER_LAGS:
+        cols.append(f"CASE WHEN i >= {lag + 90} THEN {var(lag, 91)} END AS var_{q}")
+    for h in schemas.HORIZONS:
+        cols.append(f"CASE WHEN i >= {h} THEN ({h + 1} - (lose - coalesce(lag(lose, {h + 1}) OVER w, 0))) / {float(h + 1)} END AS pos_{h}d")
+    return ",\n         ".join(cols)
+
+
+CTE_METRICS = f"""
+latest AS (SELECT category, max(date) AS latest FROM nav GROUP BY category),
+active AS (
+  SELECT n.category, n.fund, min(n.date) AS first_date, l.latest
+  FROM nav n JOIN latest l ON n.category = l.category
+  GROUP BY n.category, n.fund, l.latest
+  HAVING max(n.date) = l.latest
+),
+calendar AS (
+  SELECT category, fund, CAST(unnest(generate_series(first_date, latest, INTERVAL 1 DAY)) AS DATE) AS date FROM active
+),
+dense AS (
+  SELECT c.category, c.fund, c.date, n.date IS NOT NULL AS observed,
+         last_value(n.acc_nav IGNORE NULLS) OVER (PARTITION BY c.category, c.fund ORDER BY c.date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS acc_nav,
+         CASE WHEN n.date IS NOT NULL THEN coalesce(n.growth, 0.0) ELSE 0.0 END AS g
+  FROM calendar c LEFT JOIN nav n ON c.category = n.category AND c.fund = n.fund AND c.date = n.date
+),
+summed AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY category, fund ORDER BY date) - 1 AS i,
+         sum(CAST(round(g * 1e12) AS HUGEINT)) OVER r AS s1,
+         sum(CAST(round(g * 1e12) AS HUGEINT) * CAST(round(g * 1e12) AS HUGEINT)) OVER r AS s2,
+         sum(CASE WHEN g < 0 THEN 1 ELSE 0 END) OVER r AS lose
+  FROM dense
+  WINDOW r AS (PARTITION BY category, fund ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+metric_rows AS (
+  SELECT category, fund, date, observed, i,
+         {_metric_select()}
+  FROM summed
+  WINDOW w AS (PARTITION BY category, fund ORDER BY date)
+),
+metrics AS (
+  SELECT category, fund, date, {", ".join(schemas.METRIC_COLUMNS)}
+  FROM metric_rows WHERE observed AND i >= 7 AND date > DATE '2015-01-01'
+)"""
+
+
+def _rank_select(columns) -> str:
+    out = []
+    for m in columns:
+        order = f"{m} DESC NULLS LAST" if m.startswith("var_") else f"{m} ASC NULLS FIRST"
+        frame = f"(PARTITION BY category, date ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        rank = f"count({m}) OVER {frame}"
+        n = f"count({m}) OVER (PARTITION BY category, date)"
+        out.append(f"CASE WHEN {m} IS NOT NULL THEN {rank} END AS {m}_rank")
+        out.append(f"CASE WHEN {m} IS NOT NULL THEN CAST({rank} AS DOUBLE) / {n} END AS {m}_pct")
+    return ",\n         ".join(out)
+
+
+CTE_RANKS = f"""
+ranks AS (
+  SELECT category, fund, date,
+         {_rank_select(schemas.RANKED_COLUMNS)}
+  FROM metrics
+)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+CATALOG_BUILD_SQL = _with(CTE_CATALOG) + "\nSELECT fund, name, type_code, category FROM catalog"
+FUND_WORKLIST_SQL = _with(CTE_CATALOG) + "\nSELECT category, fund FROM worklist"
+CATALOG_PARSE_SQL = _with(CTE_CATALOG) + "\nSELECT chunk_id, pos, fund, name, label FROM cat_records"
+PAYLOAD_VALIDATE_SQL = _with(CTE_PAYLOADS) + "\nSELECT fetch_id, fund, fetched_at, as_of, reason FROM validation"
+LATEST_PAYLOADS_SQL = _with(CTE_CATALOG, CTE_PAYLOADS, CTE_NAV) + "\nSELECT category, fund, fetch_id, as_of, fetched_at FROM choice"
+NAV_BUILD_SQL = _with(CTE_CATALOG, CTE_PAYLOADS, CTE_NAV) + "\nSELECT category, fund, date, unit_nav, acc_nav, growth FROM nav"
+ACC_NAV_REPAIR_SQL = (
+    _with(CTE_CATALOG, CTE_PAYLOADS, CTE_NAV)
+    + "\nSELECT category, fund, date, unit_nav, acc_nav_reported, acc_nav, repaired FROM repaired"
+)
+INGEST_REJECTS_SQL = _with(CTE_CATALOG, CTE_PAYLOADS) + """
+SELECT w.category, w.fund,
+       CASE WHEN v.n IS NULL THEN 'missing_payload' ELSE v.latest_reason END AS reason
+FROM worklist w LEFT JOIN (
+  SELECT fund, count(*) AS n, bool_or(reason IS NULL) AS readable,
+         arg_max(reason, (fetched_at, fetch_id)) AS latest_reason
+  FROM validation GROUP BY fund) v ON w.fund = v.fund
+WHERE v.n IS NULL OR NOT v.readable"""
+METRICS_BUILD_SQL = _with(CTE_CATALOG, CTE_PAYLOADS, CTE_NAV, CTE_METRICS) + f"\nSELECT category, fund, date, {', '.join(schemas.METRIC_COLUMNS)} FROM metrics"
+RANKS_BUILD_SQL = _with(CTE_CATALOG, CTE_PAYLOADS, CTE_NAV, CTE_METRICS, CTE_RANKS) + "\nSELECT * FROM ranks"
+LATEST_30D_RETURN_RANK_SQL = _with(CTE_CATALOG, CTE_PAYLOADS, CTE_NAV, CTE_METRICS, CTE_RANKS) + """
+SELECT r.category, r.fund, r.date, m.ret_30d, r.ret_30d_rank, r.ret_30d_pct
+FROM ranks r JOIN metrics m ON r.category = m.category AND r.fund = m.fund AND r.date = m.date
+JOIN latest l ON r.category = l.category AND r.date = l.latest"""
+CATEGORY_WATERMARKS_SQL = _with(CTE_CATALOG, CTE_PAYLOADS, CTE_NAV) + "\nSELECT category, max(date) AS latest FROM nav GROUP BY category"
+
+ORACLE_QUERIES: dict[str, str] = {
+    "catalog_parse": CATALOG_PARSE_SQL,
+    "catalog_build": CATALOG_BUILD_SQL,
+    "fund_worklist": FUND_WORKLIST_SQL,
+    "payload_validate": PAYLOAD_VALIDATE_SQL,
+    "latest_payloads": LATEST_PAYLOADS_SQL,
+    "ingest_rejects": INGEST_REJECTS_SQL,
+    "nav_build": NAV_BUILD_SQL,
+    "acc_nav_repair": ACC_NAV_REPAIR_SQL,
+    "category_watermarks": CATEGORY_WATERMARKS_SQL,
+    "metrics_build": METRICS_BUILD_SQL,
+    "ranks_build": RANKS_BUILD_SQL,
+    "latest_30d_return_rank": LATEST_30D_RETURN_RANK_SQL,
+}
