@@ -121,9 +121,12 @@ choice AS (
 ),
 chosen_lists AS (
   SELECT c.category, c.fund, c.fetch_id,
-         list_transform(json_extract(v.u_txt, '$[*]'), lambda e: CAST(json_extract_string(e, '$.x') AS BIGINT)) AS xs,
-         list_transform(json_extract(v.u_txt, '$[*]'), lambda e: CAST(json_extract_string(e, '$.y') AS DOUBLE)) AS ys,
-         list_transform(json_extract(v.a_txt, '$[*]'), lambda e: TRY_CAST(json_extract_string(e, '$[1]') AS DOUBLE)) AS accs
+         CASE WHEN v.reason IS NULL THEN
+           list_transform(json_extract(v.u_txt, '$[*]'), lambda e: CAST(json_extract_string(e, '$.x') AS BIGINT)) END AS xs,
+         CASE WHEN v.reason IS NULL THEN
+           list_transform(json_extract(v.u_txt, '$[*]'), lambda e: CAST(json_extract_string(e, '$.y') AS DOUBLE)) END AS ys,
+         CASE WHEN v.reason IS NULL THEN
+           list_transform(json_extract(v.a_txt, '$[*]'), lambda e: TRY_CAST(json_extract_string(e, '$[1]') AS DOUBLE)) END AS accs
   FROM choice c JOIN validation v ON c.fetch_id = v.fetch_id
 ),
 aligned AS (
@@ -159,7 +162,8 @@ grown AS (
 ),
 nav AS (
   SELECT category, fund, date, unit_nav, acc_nav, growth FROM grown WHERE date > DATE '2015-01-01'
-)"""
+),
+latest AS (SELECT category, max(date) AS latest FROM nav GROUP BY category)"""
 
 
 def _metric_select() -> str:
@@ -188,7 +192,6 @@ def _metric_select() -> str:
 
 
 CTE_METRICS = f"""
-latest AS (SELECT category, max(date) AS latest FROM nav GROUP BY category),
 active AS (
   SELECT n.category, n.fund, min(n.date) AS first_date, l.latest
   FROM nav n JOIN latest l ON n.category = l.category
@@ -276,6 +279,220 @@ FROM ranks r JOIN metrics m ON r.category = m.category AND r.fund = m.fund AND r
 JOIN latest l ON r.category = l.category AND r.date = l.latest"""
 CATEGORY_WATERMARKS_SQL = _with(CTE_CATALOG, CTE_PAYLOADS, CTE_NAV) + "\nSELECT category, max(date) AS latest FROM nav GROUP BY category"
 
+
+_NAVC = (CTE_CATALOG, CTE_PAYLOADS, CTE_NAV)
+_METC = (*_NAVC, CTE_METRICS)
+_RANKC = (*_METC, CTE_RANKS)
+
+CTE_UNIT_LISTS = """
+unit_lists AS (
+  SELECT fetch_id, fund, reason,
+         CASE WHEN reason IS NULL OR reason = 'bad_acc_series' THEN
+           list_transform(json_extract(u_txt, '$[*]'), lambda e: CAST(json_extract_string(e, '$.x') AS BIGINT)) END AS xs,
+         CASE WHEN reason IS NULL OR reason = 'bad_acc_series' THEN
+           list_transform(json_extract(u_txt, '$[*]'), lambda e: CAST(json_extract_string(e, '$.y') AS DOUBLE)) END AS ys,
+         CASE WHEN reason IS NULL THEN
+           list_transform(json_extract(a_txt, '$[*]'), lambda e: TRY_CAST(json_extract_string(e, '$[1]') AS DOUBLE)) END AS accs
+  FROM validation WHERE reason IS NULL OR reason = 'bad_acc_series'
+),
+unit_points AS (
+  SELECT fetch_id, fund, reason, CAST(i - 1 AS INTEGER) AS pos, xs[i] AS epoch_ms, ys[i] AS unit_nav,
+         DATE '1970-01-01' + CAST(floor((xs[i] + 28800000) / 86400000.0) AS INTEGER) AS date,
+         CASE WHEN i <= len(accs) THEN accs[i] END AS acc_nav
+  FROM (SELECT *, generate_subscripts(xs, 1) AS i FROM unit_lists)
+)"""
+
+CTE_WATERMARKS = """
+fund_wm AS (
+  SELECT w.category, w.fund,
+         coalesce(max(n.date) FILTER (WHERE n.date <= DATE '2026-11-30'), DATE '2015-01-01') AS watermark
+  FROM worklist w LEFT JOIN nav n ON w.category = n.category AND w.fund = n.fund
+  GROUP BY w.category, w.fund
+)"""
+
+CTE_LATEST_RANKED = """
+latest_ranked AS (
+  SELECT m.*, r.* EXCLUDE (category, fund, date)
+  FROM metrics m JOIN ranks r ON m.category = r.category AND m.fund = r.fund AND m.date = r.date
+  JOIN latest l ON m.category = l.category AND m.date = l.latest
+)"""
+
+
+def _cols(prefix_cols) -> str:
+    return ", ".join(prefix_cols)
+
+
+TYPE_ENCODE_SQL = _with(CTE_CATALOG) + "\nSELECT DISTINCT label, type_code FROM cat_coded WHERE label IS NOT NULL"
+CATALOG_REJECTS_SQL = _with(CTE_CATALOG) + f"""
+, flagged AS (
+  SELECT chunk_id, pos, fund, name, type_code,
+         CASE WHEN fund IS NULL OR name IS NULL OR label IS NULL THEN 'missing_field'
+              WHEN type_code IS NULL THEN 'unknown_label'
+              WHEN contains(name, '{BACK_END_MARK}') THEN 'back_end_share' END AS reason
+  FROM cat_coded
+)
+SELECT chunk_id, pos, fund, reason FROM flagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT chunk_id, pos, fund, 'duplicate' FROM (
+  SELECT *, row_number() OVER (PARTITION BY fund, name, type_code ORDER BY chunk_id, pos) AS copy
+  FROM flagged WHERE reason IS NULL)
+WHERE copy > 1"""
+CATALOG_NAME_CHANGES_SQL = _with(CTE_CATALOG) + """
+SELECT fund, count(DISTINCT name) AS n_names, list_sort(list_distinct(list(name))) AS names
+FROM catalog GROUP BY fund HAVING count(DISTINCT name) >= 2"""
+CATALOG_CATEGORY_COUNTS_SQL = _with(CTE_CATALOG) + """
+SELECT type_code, category, count(DISTINCT fund) AS n_funds FROM catalog GROUP BY type_code, category"""
+ORPHAN_PAYLOADS_SQL = _with(CTE_CATALOG, CTE_PAYLOADS) + """
+SELECT fund, n_fetches, fund IN (SELECT fund FROM catalog) AS in_catalog, last_fetched_at
+FROM (SELECT fund, count(*) AS n_fetches, max(fetched_at) AS last_fetched_at FROM scan
+      WHERE fund NOT IN (SELECT fund FROM worklist) GROUP BY fund)"""
+PAYLOAD_SCAN_SQL = _with(CTE_PAYLOADS) + "\nSELECT fetch_id, fund, fetched_at, status, payload FROM scan"
+UNIT_NAV_EXTRACT_SQL = _with(CTE_PAYLOADS, CTE_UNIT_LISTS) + "\nSELECT fetch_id, fund, pos, epoch_ms, unit_nav FROM unit_points"
+ACC_NAV_EXTRACT_SQL = _with(CTE_PAYLOADS) + """
+SELECT fetch_id, fund, CAST(i - 1 AS INTEGER) AS pos, accs[i] AS acc_nav FROM (
+  SELECT *, generate_subscripts(accs, 1) AS i FROM (
+    SELECT fetch_id, fund,
+           CASE WHEN reason IS NULL THEN
+             list_transform(json_extract(a_txt, '$[*]'), lambda e: TRY_CAST(json_extract_string(e, '$[1]') AS DOUBLE)) END AS accs
+    FROM validation WHERE reason IS NULL))"""
+NAV_ALIGN_SQL = _with(CTE_PAYLOADS, CTE_UNIT_LISTS) + "\nSELECT fetch_id, fund, pos, date, unit_nav, acc_nav FROM unit_points WHERE reason IS NULL"
+EPOCH_TO_TRADE_DATE_SQL = _with(CTE_PAYLOADS, CTE_UNIT_LISTS) + "\nSELECT DISTINCT epoch_ms, date FROM unit_points"
+STALE_PAYLOADS_SQL = _with(CTE_PAYLOADS) + """
+, readable AS (
+  SELECT fetch_id, fund, fetched_at, as_of,
+         DATE '1970-01-01' + CAST(floor((epoch_us(fetched_at) + 28800000000) / 86400000000.0) AS INTEGER) AS fetched_date
+  FROM validation WHERE reason IS NULL
+)
+SELECT fetch_id, fund, fetched_date, as_of, CAST(fetched_date - as_of AS INTEGER) AS lag_days,
+       EXISTS (SELECT 1 FROM readable o WHERE o.fund = r.fund AND o.fetched_at < r.fetched_at AND o.as_of > r.as_of) AS superseded
+FROM readable r
+WHERE fetched_date - as_of > 1
+   OR EXISTS (SELECT 1 FROM readable o WHERE o.fund = r.fund AND o.fetched_at < r.fetched_at AND o.as_of > r.as_of)"""
+FETCH_SUMMARY_SQL = _with(CTE_PAYLOADS) + """
+SELECT fund, count(*) AS n_fetches, count(*) FILTER (WHERE reason IS NULL) AS n_readable,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       max(as_of) FILTER (WHERE reason IS NULL) AS max_as_of
+FROM validation GROUP BY fund"""
+FUND_WATERMARKS_SQL = _with(*_NAVC, CTE_WATERMARKS) + "\nSELECT category, fund, watermark FROM fund_wm"
+FRESHNESS_GATE_SQL = _with(*_NAVC, CTE_WATERMARKS) + """
+SELECT w.category, w.fund, v.fetch_id, v.as_of, w.watermark
+FROM fund_wm w JOIN validation v ON v.fund = w.fund
+WHERE v.reason IS NULL AND w.watermark < v.as_of - 1"""
+DUPLICATE_DATES_REPORT_SQL = _with(*_NAVC) + """
+SELECT category, fund, date, count(*) AS n_points, count(DISTINCT unit_nav) AS n_values, arg_max(unit_nav, pos) AS kept_unit_nav
+FROM aligned GROUP BY category, fund, date HAVING count(*) >= 2"""
+SERIES_MISMATCH_REPORT_SQL = _with(*_NAVC) + """
+SELECT category, fund, fetch_id, CAST(len(xs) AS BIGINT) AS n_unit, CAST(len(accs) AS BIGINT) AS n_acc,
+       CAST(greatest(len(xs) - len(accs), 0) AS BIGINT) AS filled, CAST(greatest(len(accs) - len(xs), 0) AS BIGINT) AS dropped
+FROM chosen_lists WHERE len(xs) <> len(accs)"""
+NAV_REVISION_REPORT_SQL = _with(*_NAVC, CTE_UNIT_LISTS) + """
+, per_payload AS (
+  SELECT w.category, p.fund, p.fetch_id, p.date, arg_max(p.unit_nav, p.pos) AS unit_nav
+  FROM unit_points p JOIN worklist w ON p.fund = w.fund
+  WHERE p.reason IS NULL
+  GROUP BY w.category, p.fund, p.fetch_id, p.date
+), ranked AS (
+  SELECT pp.*, row_number() OVER (PARTITION BY pp.category, pp.fund, pp.date
+                                  ORDER BY v.as_of DESC, v.fetched_at DESC, v.fetch_id DESC) AS rn
+  FROM per_payload pp JOIN validation v ON pp.fetch_id = v.fetch_id
+)
+SELECT category, fund, date, count(*) AS n_payloads, count(DISTINCT unit_nav) AS n_values,
+       min(unit_nav) AS min_unit_nav, max(unit_nav) AS max_unit_nav, max(unit_nav) FILTER (WHERE rn = 1) AS latest_unit_nav
+FROM ranked GROUP BY category, fund, date HAVING count(DISTINCT unit_nav) >= 2"""
+FUND_COVERAGE_SQL = _with(*_NAVC) + """
+SELECT g.category, g.fund, min(g.date) AS first_date, max(g.date) AS last_date, count(*) AS n_rows,
+       CAST(coalesce(max(g.gap), 0) AS INTEGER) AS max_gap_days, max(g.date) = l.latest AS active
+FROM (SELECT *, date - lag(date) OVER (PARTITION BY category, fund ORDER BY date) AS gap FROM nav) g
+JOIN latest l ON g.category = l.category
+GROUP BY g.category, g.fund, l.latest"""
+NAV_GAPS_SQL = _with(*_NAVC) + """
+SELECT category, fund, gap_start, gap_end, CAST(gap_end - gap_start AS INTEGER) AS gap_days FROM (
+  SELECT category, fund, lag(date) OVER (PARTITION BY category, fund ORDER BY date) AS gap_start, date AS gap_end FROM nav)
+WHERE gap_end - gap_start > 14"""
+ORDERED_HISTORY_SQL = _with(*_NAVC) + """
+SELECT *, row_number() OVER (PARTITION BY category, fund ORDER BY date) AS seq FROM nav ORDER BY category, fund, date"""
+FUND_HISTORY_LOOKUP_SQL = _with(*_NAVC) + "\nSELECT * FROM nav WHERE fund = '008888' ORDER BY date, category"
+ACTIVE_FUNDS_SQL = _with(*_NAVC) + """
+SELECT DISTINCT n.category, n.fund, l.latest AS latest_date FROM nav n JOIN latest l ON n.category = l.category AND n.date = l.latest"""
+INACTIVE_FUNDS_SQL = _with(*_NAVC) + """
+SELECT n.category, n.fund, max(n.date) AS last_date, CAST(l.latest - max(n.date) AS INTEGER) AS days_behind
+FROM nav n JOIN latest l ON n.category = l.category
+GROUP BY n.category, n.fund, l.latest HAVING max(n.date) < l.latest"""
+JDBC_ROUNDTRIP_SQL = NAV_BUILD_SQL
+CLUSTERED_WRITE_SQL = NAV_BUILD_SQL
+DENSE_DAILY_NAV_SQL = _with(*_METC) + "\nSELECT category, fund, date, acc_nav, g AS growth, observed FROM dense"
+TRAILING_RETURNS_SQL = _with(*_METC) + f"\nSELECT category, fund, date, {_cols(schemas.RETURN_COLUMNS)} FROM metrics"
+ROLLING_VARIANCES_SQL = _with(*_METC) + f"\nSELECT category, fund, date, {_cols(schemas.VARIANCE_COLUMNS)} FROM metrics"
+POSITIVE_RATES_SQL = _with(*_METC) + f"\nSELECT category, fund, date, {_cols(schemas.POSITIVE_COLUMNS)} FROM metrics"
+CROSS_SECTION_LOOKUP_SQL = _with(*_METC) + """
+SELECT * FROM metrics WHERE category = 'index' AND date = (SELECT latest FROM latest WHERE category = 'index')"""
+METRICS_UPDATE_SQL = _with(*_METC) + "\nSELECT * FROM metrics WHERE date > DATE '2026-11-30'"
+RETURN_RANKS_SQL = _with(*_RANKC) + "\nSELECT " + ", ".join(schemas.return_ranks_columns()) + " FROM ranks"
+VARIANCE_RANKS_SQL = _with(*_RANKC) + "\nSELECT " + ", ".join(schemas.variance_ranks_columns()) + " FROM ranks"
+RANKS_RERANK_RANGE_SQL = _with(*_RANKC) + "\nSELECT * FROM ranks WHERE date >= DATE '2026-12-01'"
+_RANKED_UNTIL = """
+, ranked_until AS (
+  SELECT c.category, coalesce(max(m.date) FILTER (WHERE m.date <= DATE '2026-11-30'), DATE '2015-01-01') AS w
+  FROM (SELECT DISTINCT category FROM metrics) c LEFT JOIN metrics m ON c.category = m.category GROUP BY c.category
+)"""
+RANKS_UPDATE_SQL = _with(*_RANKC) + _RANKED_UNTIL + """
+SELECT r.* FROM ranks r JOIN ranked_until u ON r.category = u.category WHERE r.date > u.w"""
+PENDING_RANK_DATES_SQL = _with(*_METC) + _RANKED_UNTIL + """
+SELECT DISTINCT m.category, m.date FROM metrics m JOIN ranked_until u ON m.category = u.category WHERE m.date > u.w"""
+PEER_COUNTS_SQL = _with(*_METC) + f"""
+, counts AS (SELECT category, date, {", ".join(f"count({m}) AS {m}" for m in schemas.RANKED_COLUMNS)} FROM metrics GROUP BY category, date)
+SELECT category, date, metric, n FROM (UNPIVOT counts ON {_cols(schemas.RANKED_COLUMNS)} INTO NAME metric VALUE n)"""
+_LONG_RETURNS = f"""
+, long_returns AS (
+  SELECT category, date, metric, value FROM (UNPIVOT (SELECT category, date, {_cols(schemas.RETURN_COLUMNS)} FROM metrics)
+    ON {_cols(schemas.RETURN_COLUMNS)} INTO NAME metric VALUE value)
+  WHERE value IS NOT NULL
+)"""
+CATEGORY_DAILY_STATS_SQL = _with(*_METC) + _LONG_RETURNS + """
+SELECT category, date, metric, count(*) AS n, avg(value) AS mean, min(value) AS min_value, max(value) AS max_value
+FROM long_returns GROUP BY category, date, metric"""
+CATEGORY_MEDIAN_RETURNS_SQL = _with(*_METC) + _LONG_RETURNS + """
+SELECT category, date, metric, count(*) AS n, median(value) AS median FROM long_returns GROUP BY category, date, metric"""
+MARKET_WIDE_RETURN_RANK_SQL = _with(*_METC) + """
+, v AS (SELECT DISTINCT fund, date, ret_366d AS value FROM metrics WHERE ret_366d IS NOT NULL)
+SELECT fund, date, value,
+       count(*) OVER (PARTITION BY date ORDER BY value RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS market_rank,
+       CAST(count(*) OVER (PARTITION BY date ORDER BY value RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / count(*) OVER (PARTITION BY date) AS market_pct,
+       count(*) OVER (PARTITION BY date) AS n
+FROM v"""
+RANK_MOMENTUM_SQL = _with(*_RANKC, CTE_LATEST_RANKED) + """
+SELECT category, fund, date, ret_90d_pct AS pct_now, ret_q2_pct AS pct_prev, ret_90d_pct - ret_q2_pct AS change
+FROM latest_ranked WHERE ret_90d_pct IS NOT NULL AND ret_q2_pct IS NOT NULL"""
+CONSISTENT_TOP_QUARTILE_SQL = _with(*_RANKC, CTE_LATEST_RANKED) + """
+SELECT category, fund, date, least(ret_90d_pct, ret_q2_pct, ret_q3_pct, ret_q4_pct) AS min_pct
+FROM latest_ranked
+WHERE ret_90d_pct >= 0.75 AND ret_q2_pct >= 0.75 AND ret_q3_pct >= 0.75 AND ret_q4_pct >= 0.75"""
+LOW_RISK_HIGH_RETURN_SQL = _with(*_RANKC, CTE_LATEST_RANKED) + """
+SELECT category, fund, ret_366d, var_366d, ret_366d_pct, var_366d_pct
+FROM latest_ranked WHERE ret_366d_pct >= 0.5 AND var_366d_pct >= 0.5"""
+FUND_SCORECARD_SQL = _with(*_RANKC, CTE_LATEST_RANKED) + """
+SELECT category, fund, date, ret_30d, ret_366d, var_366d, pos_366d, ret_30d_pct, ret_366d_pct, var_366d_pct FROM latest_ranked"""
+CATEGORY_LEADERS_SQL = _with(*_RANKC, CTE_LATEST_RANKED) + """
+SELECT category, CAST(position AS INTEGER) AS position, fund, ret_366d, ret_366d_pct FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY ret_366d DESC, fund ASC) AS position
+  FROM latest_ranked WHERE ret_366d IS NOT NULL)
+WHERE position <= 10"""
+FULL_REBUILD_SQL = _with(*_RANKC) + """
+, rejects AS (
+  SELECT w.category, w.fund FROM worklist w
+  LEFT JOIN (SELECT fund, bool_or(reason IS NULL) AS readable FROM validation GROUP BY fund) v ON w.fund = v.fund
+  WHERE v.readable IS NULL OR NOT v.readable
+)
+SELECT 'catalog' AS "table", count(*) AS row_count FROM catalog
+UNION ALL SELECT 'nav', count(*) FROM nav
+UNION ALL SELECT 'rejects', count(*) FROM rejects
+UNION ALL SELECT 'returns', count(*) FROM metrics
+UNION ALL SELECT 'variances', count(*) FROM metrics
+UNION ALL SELECT 'positive_rates', count(*) FROM metrics
+UNION ALL SELECT 'return_ranks', count(*) FROM ranks
+UNION ALL SELECT 'variance_ranks', count(*) FROM ranks"""
+
 ORACLE_QUERIES: dict[str, str] = {
     "catalog_parse": CATALOG_PARSE_SQL,
     "catalog_build": CATALOG_BUILD_SQL,
@@ -289,4 +506,50 @@ ORACLE_QUERIES: dict[str, str] = {
     "metrics_build": METRICS_BUILD_SQL,
     "ranks_build": RANKS_BUILD_SQL,
     "latest_30d_return_rank": LATEST_30D_RETURN_RANK_SQL,
+    "type_encode": TYPE_ENCODE_SQL,
+    "catalog_rejects": CATALOG_REJECTS_SQL,
+    "catalog_name_changes": CATALOG_NAME_CHANGES_SQL,
+    "catalog_category_counts": CATALOG_CATEGORY_COUNTS_SQL,
+    "orphan_payloads": ORPHAN_PAYLOADS_SQL,
+    "payload_scan": PAYLOAD_SCAN_SQL,
+    "unit_nav_extract": UNIT_NAV_EXTRACT_SQL,
+    "acc_nav_extract": ACC_NAV_EXTRACT_SQL,
+    "nav_align": NAV_ALIGN_SQL,
+    "epoch_to_trade_date": EPOCH_TO_TRADE_DATE_SQL,
+    "stale_payloads": STALE_PAYLOADS_SQL,
+    "fetch_summary": FETCH_SUMMARY_SQL,
+    "fund_watermarks": FUND_WATERMARKS_SQL,
+    "freshness_gate": FRESHNESS_GATE_SQL,
+    "duplicate_dates_report": DUPLICATE_DATES_REPORT_SQL,
+    "series_mismatch_report": SERIES_MISMATCH_REPORT_SQL,
+    "nav_revision_report": NAV_REVISION_REPORT_SQL,
+    "fund_coverage": FUND_COVERAGE_SQL,
+    "nav_gaps": NAV_GAPS_SQL,
+    "ordered_history": ORDERED_HISTORY_SQL,
+    "fund_history_lookup": FUND_HISTORY_LOOKUP_SQL,
+    "active_funds": ACTIVE_FUNDS_SQL,
+    "inactive_funds": INACTIVE_FUNDS_SQL,
+    "jdbc_roundtrip": JDBC_ROUNDTRIP_SQL,
+    "clustered_write": CLUSTERED_WRITE_SQL,
+    "dense_daily_nav": DENSE_DAILY_NAV_SQL,
+    "trailing_returns": TRAILING_RETURNS_SQL,
+    "rolling_variances": ROLLING_VARIANCES_SQL,
+    "positive_rates": POSITIVE_RATES_SQL,
+    "cross_section_lookup": CROSS_SECTION_LOOKUP_SQL,
+    "metrics_update": METRICS_UPDATE_SQL,
+    "return_ranks": RETURN_RANKS_SQL,
+    "variance_ranks": VARIANCE_RANKS_SQL,
+    "ranks_rerank_range": RANKS_RERANK_RANGE_SQL,
+    "ranks_update": RANKS_UPDATE_SQL,
+    "pending_rank_dates": PENDING_RANK_DATES_SQL,
+    "peer_counts": PEER_COUNTS_SQL,
+    "category_daily_stats": CATEGORY_DAILY_STATS_SQL,
+    "category_median_returns": CATEGORY_MEDIAN_RETURNS_SQL,
+    "market_wide_return_rank": MARKET_WIDE_RETURN_RANK_SQL,
+    "rank_momentum": RANK_MOMENTUM_SQL,
+    "consistent_top_quartile": CONSISTENT_TOP_QUARTILE_SQL,
+    "low_risk_high_return": LOW_RISK_HIGH_RETURN_SQL,
+    "fund_scorecard": FUND_SCORECARD_SQL,
+    "category_leaders": CATEGORY_LEADERS_SQL,
+    "full_rebuild": FULL_REBUILD_SQL,
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -9,8 +10,12 @@ from pyspark.sql import DataFrame
 
 
 def _cell(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if hasattr(v, "tolist") and not hasattr(v, "item"):
+        return list(v.tolist())
+    if hasattr(v, "ndim") and getattr(v, "ndim", 0) == 1:
+        return list(v.tolist())
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
@@ -24,10 +29,17 @@ def _cell(v):
     return v
 
 
+def _day(v):
+    """A timestamp at midnight and a date compare equal: pandas turns dates into timestamps."""
+    if isinstance(v, dt.datetime) and v.time() == dt.time(0):
+        return v.date()
+    return v
+
+
 def rows_of_pandas(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False):
-        out.append(tuple(_cell(v) for v in rec))
+        out.append(tuple(_day(_cell(v)) for v in rec))
     return out
 
 
@@ -38,7 +50,7 @@ def rows_of_spark(df: DataFrame) -> list[tuple]:
         for v in r:
             if hasattr(v, "tzinfo") and v.tzinfo is not None:
                 v = v.replace(tzinfo=None)
-            cells.append(v)
+            cells.append(_day(v))
         out.append(tuple(cells))
     return out
 
