@@ -3,9 +3,8 @@
 A return ranks by how many peers have a value at or below it; a variance by
 how many have a value at or above it, so a higher rank is better in both and
 ties share the highest rank of their group.  Nulls are neither ranked nor
-counted.  Each metric is one window over (category, date) ordered by its value
-with a RANGE frame ending at the current row's peers, which counts ties
-without a self-join.
+counted.  A rank is a count over a RANGE frame ending at the current row's
+peers, which counts ties without a self-join.
 """
 
 from __future__ import annotations
@@ -18,15 +17,6 @@ from pyspark.sql import functions as F
 from fundlake import schemas
 
 
-def _rank_and_pct(value: str, partition: Sequence[str], descending: bool) -> tuple[Column, Column]:
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    w = Window.partitionBy(*partition).orderBy(order)
-    at_or_better = F.count(value).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    peers = F.count(value).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    present = F.col(value).isNotNull()
-    return F.when(present, at_or_better), F.when(present, at_or_better / peers)
-
-
 def is_variance(metric: str) -> bool:
     return metric.startswith("var_")
 
@@ -37,12 +27,43 @@ def peer_ranks(
     partition: Sequence[str] = ("category", "date"),
     keys: Sequence[str] = schemas.KEY,
 ) -> DataFrame:
-    """``<m>_rank`` and ``<m>_pct`` for each metric column, per partition."""
+    """``<m>_rank`` and ``<m>_pct`` for each metric column, per partition.
+
+    The rows are shuffled once on the partition columns, stacked into one
+    (metric, value) row per metric, sorted once, ranked by a single window,
+    and pivoted back by an aggregation that reuses the same partitioning, so
+    ranking 18 metrics costs one exchange and one sort.  Variances are ranked
+    on their negation: counting values at or above v is counting negated
+    values at or below -v.
+    """
+    cols = list(columns)
+    stacked = F.inline(
+        F.array(
+            *[
+                F.struct(F.lit(i).alias("_m"), (-F.col(c) if is_variance(c) else F.col(c)).alias("_v"))
+                for i, c in enumerate(cols)
+            ]
+        )
+    )
+    long = metrics.repartition(*partition).select(*keys, stacked)
+    by_metric = Window.partitionBy(*partition, "_m")
+    ranked = long.select(
+        *keys,
+        "_m",
+        F.when(
+            F.col("_v").isNotNull(),
+            F.count("_v").over(by_metric.orderBy("_v").rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+        ).alias("_r"),
+        F.count("_v").over(by_metric).alias("_n"),
+    )
     out: list[Column] = []
-    for m in columns:
-        rank, pct = _rank_and_pct(m, partition, is_variance(m))
-        out += [rank.alias(f"{m}_rank"), pct.alias(f"{m}_pct")]
-    return metrics.select(*keys, *out)
+    for i, c in enumerate(cols):
+        mine = F.col("_m") == i
+        out += [
+            F.max(F.when(mine, F.col("_r"))).alias(f"{c}_rank"),
+            F.max(F.when(mine, F.col("_r") / F.col("_n"))).alias(f"{c}_pct"),
+        ]
+    return ranked.groupBy(*keys).agg(*out)
 
 
 def peer_counts(metrics: DataFrame, columns: Sequence[str] = schemas.RANKED_COLUMNS) -> DataFrame:

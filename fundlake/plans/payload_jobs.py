@@ -69,17 +69,33 @@ def orphan_payloads(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def stale_payloads(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Readable payloads whose header lags the fetch date or that an earlier fetch already beat."""
+    """Readable payloads whose header lags the fetch date or that an earlier fetch already beat.
+
+    "An earlier fetch had newer data" is a running maximum over a fund's
+    fetches.  A single hot fund can own a large share of all fetches, so the
+    maximum is built in two levels: per (fund, fetch day) maxima, whose
+    per-fund prefix is a window over a few rows per day, plus a window inside
+    each (fund, day).  No task ever holds a whole fund's fetches.
+    """
     readable = FundTables(spark, landing_dir).validation.where(F.col("reason").isNull())
-    earlier = Window.partitionBy("fund").orderBy(F.unix_micros("fetched_at")).rangeBetween(Window.unboundedPreceding, -1)
+    micros = F.unix_micros("fetched_at")
+    rows = readable.select("fetch_id", "fund", "fetched_at", "as_of", F.floor(micros / F.lit(86_400_000_000)).alias("_day"))
+    per_day = rows.groupBy("fund", "_day").agg(F.max("as_of").alias("_day_max"))
+    earlier_days = Window.partitionBy("fund").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_day.select("fund", "_day", F.max("_day_max").over(earlier_days).alias("_before_day"))
+    same_day_earlier = Window.partitionBy("fund", "_day").orderBy(F.unix_micros("fetched_at")).rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    tagged = rows.select("*", F.max("as_of").over(same_day_earlier).alias("_within_day")).join(prefix, ["fund", "_day"])
+    newest_earlier = F.greatest(F.col("_before_day"), F.col("_within_day"))
     fetched_date = shanghai_date(F.col("fetched_at"))
-    flagged = readable.select(
+    flagged = tagged.select(
         "fetch_id",
         "fund",
         fetched_date.alias("fetched_date"),
         "as_of",
         F.datediff(fetched_date, F.col("as_of")).alias("lag_days"),
-        F.coalesce(F.max("as_of").over(earlier) > F.col("as_of"), F.lit(False)).alias("superseded"),
+        F.coalesce(newest_earlier > F.col("as_of"), F.lit(False)).alias("superseded"),
     )
     return flagged.where((F.col("lag_days") > 1) | F.col("superseded"))
 
