@@ -11,7 +11,6 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from fundlake import schemas
 from fundlake.functions.dates import lit_date
@@ -49,7 +48,6 @@ class FundTables:
         self.payload_filter = payload_filter
         self.catalog_filter = catalog_filter
         self.start = start
-        self._cached: list[DataFrame] = []
 
     # -- catalog --------------------------------------------------------------------------------
     @cached_property
@@ -117,29 +115,25 @@ class FundTables:
         return sinks.read(self.spark, path, schemas.REJECTS)
 
     # -- metrics ---------------------------------------------------------------------------------
-    def _persist(self, df: DataFrame) -> DataFrame:
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(kept)
-        return kept
+    def stage_table(self, df: DataFrame, name: str, schema) -> DataFrame:
+        """Write ``df`` under the run's staging folder and read it back: a lineage cut held on disk."""
+        path = self.store.path(f"_stage/{name}")
+        sinks.overwrite(df, path, partition_by=("category",), sort_by=("date", "fund"))
+        return sinks.read(self.spark, path, schema)
 
     @cached_property
     def metrics(self) -> DataFrame:
-        wide = self._persist(met.compute(self.nav, start=self.start))
+        wide = self.stage_table(met.compute(self.nav, start=self.start), "metrics", schemas.METRICS)
         write_metric_tables(self.store, wide)
         return wide
 
     # -- ranks -----------------------------------------------------------------------------------
     @cached_property
     def ranks(self) -> DataFrame:
-        wide = self._persist(rk.peer_ranks(self.metrics))
+        wide = self.stage_table(rk.peer_ranks(self.metrics), "ranks", schemas.RANKS)
         write_rank_tables(self.store, wide)
         return wide
 
-    def release(self) -> None:
-        for df in self._cached:
-            df.unpersist()
-        self._cached.clear()
-
 
 METRIC_TABLES = (
     ("returns", schemas.returns_columns),
