@@ -20,7 +20,7 @@ from fundlake.functions.dates import lit_date
 from fundlake.operators import metrics as met
 from fundlake.operators import nav as navop
 from fundlake.operators import ranks as rk
-from fundlake.plans.joins import broadcast_if_small, spread
+from fundlake.plans.joins import bounded_side, spread
 from fundlake.plans.stages import (
     METRIC_TABLES,
     RANK_TABLES,
@@ -65,7 +65,9 @@ def nav_increment(stored_nav: DataFrame, batch: FundTables) -> tuple[DataFrame,
     watermarks = stored_nav.groupBy(*FUND).agg(F.max("date").alias("watermark"))
     choice = navop.latest_choice(batch.validation, worklist).join(watermarks, FUND)
     gated = navop.freshness_gate(choice, F.col("watermark")).select(*FUND, "fetch_id", "watermark")
-    points = navop.chosen_points(batch.scanned, broadcast_if_small(gated), prepare=spread)
+    side, lo, hi = bounded_side(gated, "fetch_id")
+    landed = batch.scanned if lo is None else batch.scanned.where(F.col("fetch_id").between(lo, hi))
+    points = navop.chosen_points(landed, side, prepare=spread)
     rows = navop.derive_nav(points, F.col("watermark"))
     return rows, navop.ingest_rejects(batch.validation, worklist)
 

@@ -9,14 +9,6 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its measured row count is within ``max_rows``; otherwise leave it to a shuffle join.
-
-    Call it on a materialised (written or cached) side: the count is one cheap job.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster when its input has fewer splits than cores.
 
@@ -27,3 +19,13 @@ def spread(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def bounded_side(df: DataFrame, column: str, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, object, object]:
+    """Measure ``df`` once: the side to join (broadcast when small) and the min and max of ``column``.
+
+    The bounds become a literal range filter on the other side of the join,
+    which Parquet statistics can use to skip files and row groups.
+    """
+    n, lo, hi = df.agg(F.count("*"), F.min(column), F.max(column)).first()
+    return (F.broadcast(df) if n <= max_rows else df), lo, hi

@@ -9,7 +9,7 @@ from fundlake import schemas
 from fundlake.functions.dates import lit_date
 from fundlake.operators import metrics as met
 from fundlake.operators import nav as navop
-from fundlake.plans.joins import broadcast_if_small, spread
+from fundlake.plans.joins import bounded_side, spread
 from fundlake.plans.stages import FundTables
 from fundlake.sources import payloads as pl
 
@@ -112,8 +112,9 @@ def acc_repair_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
 def series_mismatch_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Ingested payloads whose two series differ in length."""
     t = FundTables(spark, landing_dir)
-    choice = broadcast_if_small(t.choice.select("category", "fund", "fetch_id"))
-    rows = spread(t.scanned.join(choice.select("fetch_id", "category"), "fetch_id"))
+    choice, lo, hi = bounded_side(t.choice.select("fetch_id", "category"), "fetch_id")
+    landed = t.scanned if lo is None else t.scanned.where(F.col("fetch_id").between(lo, hi))
+    rows = spread(landed.join(choice, "fetch_id"))
     lengths = pl.series_lengths(pl.parse(rows, ("category",)), ("category",)).select("category", "fund", "fetch_id", "n_unit", "n_acc")
     diff = F.col("n_unit") - F.col("n_acc")
     return (

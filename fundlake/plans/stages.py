@@ -18,7 +18,7 @@ from fundlake.operators import catalog as cat
 from fundlake.operators import metrics as met
 from fundlake.operators import nav as navop
 from fundlake.operators import ranks as rk
-from fundlake.plans.joins import broadcast_if_small, spread
+from fundlake.plans.joins import bounded_side, spread
 from fundlake.plans.store import TableStore
 from fundlake.sources import catalog as catalog_src
 from fundlake.sources import landing, sinks
@@ -97,7 +97,10 @@ class FundTables:
 
     # -- NAV --------------------------------------------------------------------------------------
     def points_of(self, choice: DataFrame) -> DataFrame:
-        return navop.chosen_points(self.scanned, broadcast_if_small(choice), prepare=spread)
+        """Aligned points of the chosen payloads; only landed rows in the chosen fetch_id range are scanned."""
+        side, lo, hi = bounded_side(choice, "fetch_id")
+        landed = self.scanned if lo is None else self.scanned.where(F.col("fetch_id").between(lo, hi))
+        return navop.chosen_points(landed, side, prepare=spread)
 
     @cached_property
     def nav(self) -> DataFrame:
