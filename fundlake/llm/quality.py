@@ -19,8 +19,8 @@ FACTORS = 4
 # Sum of a text's word values, beside statistics scaled to unit variance.
 WORD_WEIGHT = 4.0
 # Labelled documents used for training, and the longest of them in characters.
-FIT_ROWS = 4_000
-FIT_CHARS = 20_000
+FIT_ROWS = 3_000
+FIT_CHARS = 5_000
 
 STATISTICS = (
     "words, log",

@@ -20,9 +20,11 @@ BUCKETS = 1 << 17
 SIZE = 8
 NGRAMS = (3, 4, 5)
 STRETCH_WORDS = 8
+# Distinct words cut into n-grams at once.
+SLICE_WORDS = 50_000
 # Labelled documents used for training, and the longest of them in characters.
-FIT_ROWS = 7_000
-FIT_CHARS = 6_000
+FIT_ROWS = 6_000
+FIT_CHARS = 5_000
 
 _SIGNS = ".,;:!?\"'()[]{}<>*#%&$|…«»„“”‘’-_"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -33,27 +35,34 @@ def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Case and signs around a word do not count.
     """
+    grams, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    for at in range(0, len(words), SLICE_WORDS):
+        found, counts = _subwords(words.slice(at, SLICE_WORDS))
+        grams.append(found)
+        sizes.append(counts)
+    counts = np.concatenate(sizes)
+    return np.concatenate(grams), np.cumsum(counts) - counts
+
+
+def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a slice of words, in order of the words, and how many each has."""
     plain = pc.utf8_trim(pc.utf8_lower(words), characters=_SIGNS)
-    marked = pc.binary_join_element_wise(*[pa.scalar(text, plain.type) if isinstance(text, str) else text for text in ("<", plain, ">", "")])
-    text = "".join(marked.to_pylist())
-    letters = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    opening, closing, nothing = (pa.scalar(text, plain.type) for text in ("<", ">", ""))
+    marked = pc.binary_join_element_wise(opening, plain, closing, nothing)
+    letters = np.frombuffer("".join(marked.to_pylist()).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     sizes = pc.utf8_length(marked).to_numpy(zero_copy_only=False).astype(np.int64)
-    ends = np.repeat(np.cumsum(sizes), sizes)
-    place, number = np.arange(len(letters)), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    grams, owners = [], []
+    number, ends = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), np.repeat(np.cumsum(sizes), sizes)
+    # words of one letter or none have no n-gram of their own: all words share the last bucket
+    grams, owners = [np.full(len(sizes), BUCKETS - 1, np.int32)], [np.arange(len(sizes), dtype=np.int32)]
     code = np.zeros(len(letters), np.uint64)
     for n in range(1, max(NGRAMS) + 1):
         code[: len(letters) - n + 1] = (code[: len(letters) - n + 1] + letters[n - 1 :] + np.uint64(1)) * _STEP
         if n in NGRAMS:
-            whole = place + n <= ends
+            whole = np.arange(len(letters)) + n <= ends
             grams.append((code[whole] >> np.uint64(40)).astype(np.int32) % BUCKETS)
             owners.append(number[whole])
-    # words of one letter or none have no n-gram of their own: they share the last bucket
-    grams.append(np.full(len(sizes), BUCKETS - 1, np.int32))
-    owners.append(np.arange(len(sizes), dtype=np.int32))
     owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(grams)[order], np.searchsorted(owner[order], np.arange(len(sizes)))
+    return np.concatenate(grams)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(sizes))
 
 
 class ToxicityModel:
@@ -130,7 +139,10 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 70, warm_up: int = 10
             chosen, owner, share = words.codes[place[real]], np.nonzero(real)[0], np.full(len(labels), 1 / STRETCH_WORDS)
         miss = 1 / (1 + np.exp(-np.clip(value + model.bias, -30, 30))) - labels
         per_word = np.bincount(chosen, (miss * share)[owner], len(starts)) / n_grams
-        per_gram = np.bincount(grams, per_word[gram_word], BUCKETS)[:, None]
+        per_gram = np.zeros((BUCKETS, 1))
+        for at in range(0, len(grams), 1 << 20):
+            part = slice(at, at + (1 << 20))
+            per_gram[:, 0] += np.bincount(grams[part], per_word[gram_word[part]], BUCKETS)
         to_weights = (per_gram * model.vectors).sum(axis=0)
         seen_vectors += per_gram**2
         seen_weights += float(to_weights @ to_weights)
