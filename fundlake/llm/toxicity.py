@@ -123,7 +123,7 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 70, warm_up: int = 10
     gram_word = np.repeat(np.arange(len(starts), dtype=np.int32), n_grams)
     text_of = np.repeat(np.arange(len(labels)), words.counts)
     # the start value keeps n-grams that only a few texts hold from moving as far as common ones
-    seen_vectors, seen_weights, seen_bias = np.full((BUCKETS, 1), 2.5e-3), 1e-8, 1e-8
+    seen_vectors, seen_weights, seen_bias = np.full((BUCKETS, 1), 0.1), 1e-8, 1e-8
     for turn in range(rounds):
         scores = model.word_scores(grams, starts)
         if turn < warm_up:
