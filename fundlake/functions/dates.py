@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 SHANGHAI_OFFSET_MS = 8 * 3600 * 1000
 MS_PER_DAY = 86_400_000
+# Instants whose date at UTC+8 lies in the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_625_600_000, 253_402_271_999_999
 MICROS_PER_DAY = 86_400_000_000
 SHANGHAI_OFFSET_MICROS = 8 * 3600 * 1_000_000
 
 
 def trade_date_from_epoch_ms(epoch_ms: Column) -> Column:
-    """Calendar date at UTC+8 of an instant given in epoch milliseconds."""
-    days = F.floor((epoch_ms + F.lit(SHANGHAI_OFFSET_MS)) / F.lit(MS_PER_DAY)).cast("int")
+    """Calendar date at UTC+8 of an instant given in epoch milliseconds; null outside the years 1 to 9999."""
+    inside = epoch_ms.between(FIRST_MS, LAST_MS)
+    days = F.floor((F.when(inside, epoch_ms) + F.lit(SHANGHAI_OFFSET_MS)) / F.lit(MS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
 
 

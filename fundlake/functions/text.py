@@ -29,3 +29,14 @@ def unicode_trim(text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """True for null text or text made only of white space."""
     return text.isNull() | text.rlike(r"(?U)^\s*$")
+
+
+def strict_json(text: Column, schema: str) -> Column:
+    """``text`` decoded as exactly one JSON value of type ``schema``; null if it is anything else or more.
+
+    Wrapped into an array, text that goes on after the value no longer decodes
+    to one element.  Single quotes and NaN are not JSON.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", options)
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))

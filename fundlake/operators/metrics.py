@@ -26,6 +26,8 @@ from fundlake import schemas
 from fundlake.functions.dates import day_number, lit_date
 
 GROWTH_SCALE = 10**12
+# Largest daily growth, a hundredfold, that variances tell apart; sums of its squares over a century still fit.
+MAX_GROWTH = 100.0
 FUND = ("category", "fund")
 
 
@@ -46,7 +48,9 @@ def category_latest(nav: DataFrame) -> DataFrame:
 
 def _with_running_sums(rows: DataFrame) -> DataFrame:
     g = F.coalesce(F.col("growth"), F.lit(0.0))
-    scaled = F.round(g * F.lit(float(GROWTH_SCALE))).cast("decimal(38,0)")
+    # one absurd growth must not end the run for all funds: it counts as the largest that sums can hold
+    held = F.greatest(F.least(g, F.lit(MAX_GROWTH)), F.lit(-MAX_GROWTH))
+    scaled = F.round(held * F.lit(float(GROWTH_SCALE))).cast("decimal(38,0)")
     w = Window.partitionBy(*FUND).orderBy("_day")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -88,7 +88,9 @@ def derive_nav(points: DataFrame, watermark: Column, key: tuple[str, ...] = FUND
     hash exchange on (category, fund) serves the dedup and both window passes.
     """
     carry = ("watermark",) if "watermark" in points.columns else ()
-    deduped = last_point_per_date(points.repartition(*FUND), carry, key)
+    # a publication time outside the calendar gives no date, and so no row
+    dated = points.where(F.col("date").isNotNull())
+    deduped = last_point_per_date(dated.repartition(*FUND), carry, key)
     rows = growth_after(repair_acc_nav(deduped, key), watermark, key)
     return rows.select(*key, "date", "unit_nav", "acc_nav", "growth")
 

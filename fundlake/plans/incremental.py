@@ -20,7 +20,8 @@ from fundlake.functions.dates import lit_date
 from fundlake.operators import metrics as met
 from fundlake.operators import nav as navop
 from fundlake.operators import ranks as rk
-from fundlake.plans.joins import bounded_side, spread
+from fundlake.plans import watermarks
+from fundlake.plans.joins import bounds, spread
 from fundlake.plans.stages import (
     METRIC_TABLES,
     RANK_TABLES,
@@ -44,6 +45,7 @@ RERANK_FROM = "2026-12-01"
 OVERWRITE_CATEGORIES = ("bond",)
 # Look-back, in days, that every metric needs before the first new date.
 METRIC_LOOKBACK_DAYS = 366
+LATEST = schemas._struct(("category", schemas.StringType()), ("latest", schemas.DateType()))
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str, schema) -> DataFrame:
@@ -53,21 +55,22 @@ def stage(spark: SparkSession, df: DataFrame, path: str, schema) -> DataFrame:
 
 
 # -- NAV ------------------------------------------------------------------------------------------
-def nav_increment(stored_nav: DataFrame, batch: FundTables) -> tuple[DataFrame, DataFrame]:
-    """New NAV rows and rejects of a landed batch against the stored NAV.
-
-    The work list is the stored (category, fund) pairs; each fund's batch
-    payload is chosen as a full build chooses, gated on its watermark, and its
-    rows after the watermark are derived with growth anchored on the stored
-    point dated at the watermark.
+def nav_increment(marks: DataFrame, batch: FundTables, new_funds: bool = False) -> tuple[DataFrame, DataFrame]:
+    """New NAV rows and rejects of a landed batch after each fund's watermark in ``marks``.
+
+    The work list is the funds of ``marks``, or with ``new_funds`` those of the
+    catalog; a fund without a watermark starts at the beginning of history.  Its
+    batch payload is chosen as a full build chooses, gated on its watermark, and
+    its rows after the watermark are derived with growth anchored on the point
+    dated at the watermark.
     """
-    worklist = stored_nav.select(*FUND).distinct()
-    watermarks = stored_nav.groupBy(*FUND).agg(F.max("date").alias("watermark"))
-    choice = navop.latest_choice(batch.validation, worklist).join(watermarks, FUND)
+    worklist = batch.worklist if new_funds else marks.select(*FUND)
+    choice = navop.latest_choice(batch.validation, worklist).join(marks, FUND, "left")
+    choice = choice.withColumn("watermark", F.coalesce("watermark", lit_date(batch.start)))
     gated = navop.freshness_gate(choice, F.col("watermark")).select(*FUND, "fetch_id", "watermark")
-    side, lo, hi = bounded_side(gated, "fetch_id")
+    lo, hi = bounds(gated, "fetch_id")
     landed = batch.scanned if lo is None else batch.scanned.where(F.col("fetch_id").between(lo, hi))
-    points = navop.chosen_points(landed, side, prepare=spread)
+    points = navop.chosen_points(landed, gated, prepare=lambda rows: spread(rows, batch.landed))
     rows = navop.derive_nav(points, F.col("watermark"))
     return rows, navop.ingest_rejects(batch.validation, worklist)
 
@@ -76,6 +79,19 @@ def append_nav(spark: SparkSession, store: TableStore, rows: DataFrame) -> None:
     sinks.append_new(spark, rows, store.path("nav"), schemas.NAV, KEY, partition_by=("category",), sort_by=("fund", "date"))
 
 
+def refresh_nav(spark: SparkSession, store: TableStore, batch: FundTables, new_funds: bool = False) -> DataFrame:
+    """Append a batch's new NAV rows to the stored table and return them.
+
+    A stop at any point followed by the same call gives the table of one run.
+    """
+    rows, rejects = nav_increment(watermarks.read(spark, store, "nav"), batch, new_funds)
+    staged = stage(spark, rows, store.path("nav_increment"), schemas.NAV)
+    sinks.overwrite(rejects, store.path("batch_rejects"))
+    append_nav(spark, store, staged)
+    watermarks.record(store, "nav", staged)
+    return staged
+
+
 def _split(spark: SparkSession, landing_dir: str, store: TableStore, cutoff: datetime) -> tuple[FundTables, FundTables]:
     before = F.col("fetched_at") < F.lit(cutoff)
     stored = FundTables(spark, landing_dir, store, payload_filter=before)
@@ -87,20 +103,16 @@ def nav_update(spark: SparkSession, landing_dir: str, cutoff: datetime = BATCH_C
     """Append each stored fund's rows after its own watermark from payloads landed at or after ``cutoff``."""
     store = TableStore.fresh(spark, "nav-update")
     stored, batch = _split(spark, landing_dir, store, cutoff)
-    rows, rejects = nav_increment(stored.nav, batch)
-    staged = stage(spark, rows, store.path("nav_increment"), schemas.NAV)
-    sinks.overwrite(rejects, store.path("batch_rejects"))
-    append_nav(spark, store, staged)
-    return staged
+    watermarks.record(store, "nav", stored.nav)
+    return refresh_nav(spark, store, batch)
 
 
 def nav_append(spark: SparkSession, landing_dir: str, cutoff: datetime = BATCH_CUTOFF) -> DataFrame:
     """The stored NAV table after appending a batch's new rows; stored keys are never rewritten."""
     store = TableStore.fresh(spark, "nav-append")
     stored, batch = _split(spark, landing_dir, store, cutoff)
-    rows, _ = nav_increment(stored.nav, batch)
-    staged = stage(spark, rows, store.path("nav_increment"), schemas.NAV)
-    append_nav(spark, store, staged)
+    watermarks.record(store, "nav", stored.nav)
+    refresh_nav(spark, store, batch)
     return sinks.read(spark, store.path("nav"), schemas.NAV)
 
 
@@ -135,10 +147,13 @@ def metrics_increment(
     history by a constant, so every window difference, and so every metric, is
     exactly what a full rebuild gives.
     """
-    returns = sinks.read(spark, store.path("returns"), schemas.sub_schema(schemas.METRICS, schemas.returns_columns()))
-    stored = returns.groupBy(*FUND).agg(F.max("date").alias("_w"))
-    bounds = met.fund_bounds(nav)
-    with_w = bounds.join(stored, FUND, "left").select(
+    stored = watermarks.read(spark, store, "metrics").withColumnRenamed("watermark", "_w")
+    latest = stage(spark, met.category_latest(nav), store.path("category_latest"), LATEST)
+    spans = met.fund_bounds(nav)
+    if active_only:
+        # funds that stopped publishing get no metrics, so their history is not read again
+        spans = spans.join(latest, "category").where(F.col("last_date") == F.col("latest"))
+    with_w = spans.join(stored, FUND, "left").select(
         *FUND, "first_date", "last_date", F.coalesce(F.col("_w"), lit_date(start)).alias("watermark")
     )
     cutoff = F.date_sub(F.col("watermark"), METRIC_LOOKBACK_DAYS)
@@ -155,11 +170,20 @@ def metrics_increment(
     floor = fund_state.agg(F.min("_from")).first()[0]
     sliced = nav.where(F.col("date") >= F.lit(floor)) if floor is not None else nav
     rows = sliced.join(fund_state, FUND).where(F.col("date") >= F.col("_from")).drop("_from")
-    return met.compute(rows, start=start, latest=met.category_latest(nav), active_only=active_only)
+    return met.compute(rows, start=start, latest=latest, active_only=active_only)
+
+
+def refresh_metrics(spark: SparkSession, store: TableStore, nav: DataFrame, active_only: bool = True) -> DataFrame:
+    """Append the metric rows that the stored tables lack and return them; safe to call again after a stop."""
+    rows = metrics_increment(spark, nav, store, active_only=active_only)
+    staged = stage(spark, rows, store.path("metrics_increment"), schemas.METRICS)
+    append_metrics(spark, store, staged)
+    watermarks.record(store, "metrics", staged)
+    return staged
 
 
 def append_metrics(spark: SparkSession, store: TableStore, rows: DataFrame) -> None:
-    """Append to positive_rates, variances, then returns (the watermark table)."""
+    """Append to positive_rates, variances and returns."""
     for name, columns in sorted(METRIC_TABLES, key=lambda t: t[0] == "returns"):
         sinks.append_new(
             spark,
@@ -177,16 +201,14 @@ def metrics_update(spark: SparkSession, landing_dir: str, until: str = STORED_UN
     store = TableStore.fresh(spark, "metrics-update")
     t = FundTables(spark, landing_dir, store)
     write_metric_tables(store, met.compute(t.nav).where(F.col("date") <= lit_date(until)))
-    staged = stage(spark, metrics_increment(spark, t.nav, store), store.path("metrics_increment"), schemas.METRICS)
-    append_metrics(spark, store, staged)
-    return staged
+    watermarks.record(store, "metrics", sinks.read(spark, store.path("returns"), schemas.KEY_SCHEMA))
+    return refresh_metrics(spark, store, t.nav)
 
 
 # -- ranks ----------------------------------------------------------------------------------------
 def rank_watermarks(spark: SparkSession, store: TableStore, metrics: DataFrame, start: str = schemas.HISTORY_START) -> DataFrame:
     """Last ranked date per category of the metrics, or the start of history."""
-    ranked = sinks.read(spark, store.path("return_ranks"), schemas.sub_schema(schemas.RANKS, schemas.return_ranks_columns()))
-    last = ranked.groupBy("category").agg(F.max("date").alias("_w"))
+    last = watermarks.read(spark, store, "ranks", ("category",)).withColumnRenamed("watermark", "_w")
     categories = metrics.select("category").distinct()
     return categories.join(last, "category", "left").select("category", F.coalesce("_w", lit_date(start)).alias("watermark"))
 
@@ -199,8 +221,16 @@ def ranks_increment(spark: SparkSession, metrics: DataFrame, store: TableStore)
     return rk.peer_ranks(pending)
 
 
+def refresh_ranks(spark: SparkSession, store: TableStore, metrics: DataFrame) -> DataFrame:
+    """Append ranks of the dates not ranked yet and return them; safe to call again after a stop."""
+    staged = stage(spark, ranks_increment(spark, metrics, store), store.path("ranks_increment"), schemas.RANKS)
+    append_ranks(spark, store, staged)
+    watermarks.record(store, "ranks", staged, ("category",))
+    return staged
+
+
 def append_ranks(spark: SparkSession, store: TableStore, rows: DataFrame) -> None:
-    """Append to variance_ranks, then return_ranks (the watermark table)."""
+    """Append to variance_ranks and return_ranks."""
     for name, columns in RANK_TABLES:
         sinks.append_new(
             spark,
@@ -218,9 +248,8 @@ def ranks_update(spark: SparkSession, landing_dir: str, until: str = STORED_UNTI
     store = TableStore.fresh(spark, "ranks-update")
     t = FundTables(spark, landing_dir, store)
     write_rank_tables(store, rk.peer_ranks(t.metrics.where(F.col("date") <= lit_date(until))))
-    staged = stage(spark, ranks_increment(spark, t.metrics, store), store.path("ranks_increment"), schemas.RANKS)
-    append_ranks(spark, store, staged)
-    return staged
+    watermarks.record(store, "ranks", sinks.read(spark, store.path("return_ranks"), schemas.KEY_SCHEMA), ("category",))
+    return refresh_ranks(spark, store, t.metrics)
 
 
 def pending_rank_dates(spark: SparkSession, landing_dir: str, until: str = STORED_UNTIL) -> DataFrame:

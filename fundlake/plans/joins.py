@@ -1,31 +1,26 @@
-"""Join helpers that broadcast only behind a measured size."""
+"""Helpers for joins between landed payloads and small lists of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a side we are willing to ship to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its input has fewer splits than cores.
+def spread(df: DataFrame, scan: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when ``scan``, the plain table read it comes from, has fewer splits than cores.
 
     Landed payload files can hold hundreds of large scripts in one row group;
     decoding them is CPU-bound, so a scan with few splits would leave most
-    cores idle.  Large inputs already have enough splits and are left as they are.
+    cores idle.  Counting the splits of a plain read runs no job.
     """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if scan.rdd.getNumPartitions() < target else df
 
 
-def bounded_side(df: DataFrame, column: str, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, object, object]:
-    """Measure ``df`` once: the side to join (broadcast when small) and the min and max of ``column``.
+def bounds(df: DataFrame, column: str) -> tuple[object, object]:
+    """Smallest and largest ``column`` of a list to join.
 
-    The bounds become a literal range filter on the other side of the join,
-    which Parquet statistics can use to skip files and row groups.
+    They become a literal range filter on the other side of the join, which
+    Parquet statistics can use to skip files and row groups.
     """
-    n, lo, hi = df.agg(F.count("*"), F.min(column), F.max(column)).first()
-    return (F.broadcast(df) if n <= max_rows else df), lo, hi
+    return tuple(df.agg(F.min(column), F.max(column)).first())

@@ -9,7 +9,7 @@ from fundlake import schemas
 from fundlake.functions.dates import lit_date
 from fundlake.operators import metrics as met
 from fundlake.operators import nav as navop
-from fundlake.plans.joins import bounded_side, spread
+from fundlake.plans.joins import bounds, spread
 from fundlake.plans.stages import FundTables
 from fundlake.sources import payloads as pl
 
@@ -112,9 +112,10 @@ def acc_repair_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
 def series_mismatch_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Ingested payloads whose two series differ in length."""
     t = FundTables(spark, landing_dir)
-    choice, lo, hi = bounded_side(t.choice.select("fetch_id", "category"), "fetch_id")
+    choice = t.choice.select("fetch_id", "category")
+    lo, hi = bounds(choice, "fetch_id")
     landed = t.scanned if lo is None else t.scanned.where(F.col("fetch_id").between(lo, hi))
-    rows = spread(landed.join(choice, "fetch_id"))
+    rows = spread(landed.join(choice, "fetch_id"), t.landed)
     lengths = pl.series_lengths(pl.parse(rows, ("category",)), ("category",)).select("category", "fund", "fetch_id", "n_unit", "n_acc")
     diff = F.col("n_unit") - F.col("n_acc")
     return (
@@ -138,7 +139,7 @@ def nav_revision_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     readable = t.validation.where(F.col("reason").isNull()).select("fetch_id", "fund", "as_of", "fetched_at")
     tagged = readable.join(t.worklist, "fund").select("fetch_id", "category")
     keep = ("category",)
-    rows = spread(t.scanned.join(tagged, "fetch_id"))
+    rows = spread(t.scanned.join(tagged, "fetch_id"), t.landed)
     points = pl.aligned_points(pl.parse(rows, keep), keep)
     # Landed copies of one fetch repeat its points; the fetch_id in the key collapses them.
     per_payload = points.groupBy("category", "fund", "fetch_id", "date").agg(F.max_by("unit_nav", "pos").alias("unit_nav"))

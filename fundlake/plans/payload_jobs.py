@@ -29,7 +29,7 @@ def _readable_rows(t: FundTables, reasons: tuple[str | None, ...]) -> DataFrame:
         wanted = wanted | F.col("reason").isin(named)
     ids = t.validation.where(wanted).select("fetch_id")
     rows = t.scanned.join(ids, "fetch_id", "left_semi")
-    return spread(pl.distinct_fetches(rows))
+    return spread(pl.distinct_fetches(rows), t.landed)
 
 
 def unit_nav_extract(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from fundlake.operators import catalog as cat
 from fundlake.operators import metrics as met
 from fundlake.operators import nav as navop
 from fundlake.operators import ranks as rk
-from fundlake.plans.joins import bounded_side, spread
+from fundlake.plans.joins import bounds, spread
 from fundlake.plans.store import TableStore
 from fundlake.sources import catalog as catalog_src
 from fundlake.sources import landing, sinks
@@ -87,7 +87,7 @@ class FundTables:
     def validation(self) -> DataFrame:
         """One row per distinct fetch: fetch_id, fund, fetched_at, as_of, reason (written once)."""
         path = self.store.path("payload_validation")
-        summary = pl.validation(pl.parse(spread(self.scanned))).dropDuplicates(["fetch_id"])
+        summary = pl.validation(pl.parse(spread(self.scanned, self.landed))).dropDuplicates(["fetch_id"])
         sinks.overwrite(summary, path)
         return sinks.read(self.spark, path, schemas.PAYLOAD_VALIDATION)
 
@@ -98,9 +98,9 @@ class FundTables:
     # -- NAV --------------------------------------------------------------------------------------
     def points_of(self, choice: DataFrame) -> DataFrame:
         """Aligned points of the chosen payloads; only landed rows in the chosen fetch_id range are scanned."""
-        side, lo, hi = bounded_side(choice, "fetch_id")
+        lo, hi = bounds(choice, "fetch_id")
         landed = self.scanned if lo is None else self.scanned.where(F.col("fetch_id").between(lo, hi))
-        return navop.chosen_points(landed, side, prepare=spread)
+        return navop.chosen_points(landed, choice, prepare=lambda rows: spread(rows, self.landed))
 
     @cached_property
     def nav(self) -> DataFrame:
@@ -161,13 +161,21 @@ def write_rank_tables(store: TableStore, wide: DataFrame) -> None:
         sinks.overwrite(wide.select(*columns()), store.path(name), partition_by=("category",), sort_by=("date", "fund"))
 
 
-def read_metrics(spark: SparkSession, store: TableStore) -> DataFrame:
-    """Join the three stored metric tables back into the wide metric rows."""
+def read_metrics(spark: SparkSession, store: TableStore, after: DataFrame | None = None) -> DataFrame:
+    """Join the three stored metric tables back into the wide metric rows.
+
+    With ``after`` (category, watermark), only dates after the earliest
+    watermark are read, by a literal filter on each table.
+    """
     key = list(schemas.KEY)
     parts = [
         sinks.read(spark, store.path(name), schemas.sub_schema(schemas.METRICS, columns()))
         for name, columns in METRIC_TABLES
     ]
+    earliest, ranked = after.agg(F.min("watermark"), F.count("*")).first() if after is not None else (None, 0)
+    # a category never ranked needs all its dates
+    if ranked and parts[0].join(after, "category", "left_anti").isEmpty():
+        parts = [part.where(F.col("date") > F.lit(earliest)) for part in parts]
     return parts[0].join(parts[1], key).join(parts[2], key).select(*schemas.METRICS.fieldNames())
 
 

@@ -1,8 +1,9 @@
 """Where a run's tables live.
 
 Tables of a run go under a fresh folder inside the shared location the
-cluster names in ``spark.checkpoint.dir`` (falling back to the SQL warehouse
-directory), so every executor and any restarted job sees the same files.
+cluster names in ``spark.checkpoint.dir``, so every executor and any restarted
+job sees the same files.  A session on one machine may leave it unset; its
+tables then go to the SQL warehouse directory.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

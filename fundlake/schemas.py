@@ -76,6 +76,12 @@ NAV = _struct(
     ("growth", DoubleType()),
 )
 
+KEY_SCHEMA = _struct(
+    ("category", StringType()),
+    ("fund", StringType()),
+    ("date", DateType()),
+)
+
 REJECTS = _struct(
     ("category", StringType()),
     ("fund", StringType()),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.text import strict_json
+
 # A chunk is the assignment `var r = <JSON array>;`, optionally wrapped in white space.
 CHUNK_PATTERN = r"(?sU)^\s*var r = (.*);\s*$"
 
@@ -19,15 +21,14 @@ def parse(chunks: DataFrame) -> DataFrame:
     kept exactly as landed.
     """
     body = F.when(F.col("payload").rlike(CHUNK_PATTERN), F.regexp_extract("payload", CHUNK_PATTERN, 1))
-    records = chunks.select("chunk_id", "fetched_at", F.from_json(body, "array<string>").alias("records"))
-    exploded = records.select("chunk_id", "fetched_at", F.posexplode("records").alias("pos", "raw"))
-    fields = exploded.select(
-        "chunk_id", "fetched_at", F.col("pos").cast("int").alias("pos"), F.from_json("raw", "array<string>").alias("rec")
-    )
+    # a record that is no array fails the plain decoding; the slower one then gives null for it alone
+    mixed = F.transform(strict_json(body, "array<variant>"), lambda record: F.try_variant_get(record, "$", "array<string>"))
+    records = F.coalesce(strict_json(body, "array<array<string>>"), mixed)
+    fields = chunks.select("chunk_id", "fetched_at", F.posexplode(records).alias("pos", "rec"))
     return fields.select(
         "chunk_id",
         "fetched_at",
-        "pos",
+        F.col("pos").cast("int").alias("pos"),
         F.get(F.col("rec"), CODE_POS).alias("fund"),
         F.get(F.col("rec"), NAME_POS).alias("name"),
         F.get(F.col("rec"), LABEL_POS).alias("label"),

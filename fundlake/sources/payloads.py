@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import trade_date_from_epoch_ms
-from fundlake.functions.text import is_blank, strip_bom, text_between
+from fundlake.functions.text import is_blank, strict_json, strip_bom, text_between
 
 # Markers that delimit the publication header and the two series in a landed NAV script.
 HEADER_START = "测试数据 * @type {arry} *//*"
@@ -75,16 +75,20 @@ def _unit_ok(unit: Column) -> Column:
     )
 
 
-def _acc_ok(acc: Column, acc_text: Column) -> Column:
-    # from_json turns a non-numeric value into null, so every null value must be a literal JSON null.
-    null_values = F.size(F.filter(acc, lambda e: F.get(e, 1).isNull()))
-    literal_nulls = F.regexp_count(acc_text, F.lit(r",\s*null\s*\]"))
-    return (
-        acc.isNotNull()
-        & (F.size(acc) > 0)
-        & F.forall(acc, lambda e: e.isNotNull() & (F.size(e) == 2))
-        & (null_values == literal_nulls)
-    )
+def _acc_series(text: Column) -> Column:
+    """``[time, value]`` pairs; the time may be of any JSON type, and is dropped if it is no number."""
+    number = "^(VOID|BIGINT|DECIMAL|DOUBLE|FLOAT)"
+
+    def pair(element: Column) -> Column:
+        value = F.get(element, F.lit(1))
+        fits = (F.size(element) == 2) & F.schema_of_variant(value).rlike(number)
+        return F.when(fits, F.array(F.lit(None).cast("double"), F.try_variant_get(value, "$", "double")))
+
+    return F.coalesce(strict_json(text, ACC_SCHEMA), F.transform(strict_json(text, "array<array<variant>>"), pair))
+
+
+def _acc_ok(acc: Column) -> Column:
+    return acc.isNotNull() & (F.size(acc) > 0) & F.forall(acc, lambda e: e.isNotNull() & (F.size(e) == 2))
 
 
 def parse(scanned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -104,15 +108,15 @@ def parse(scanned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "status",
         is_blank(text).alias("_blank"),
         _as_of(text).alias("_as_of"),
-        F.from_json(text_between(text, UNIT_START, UNIT_END), UNIT_SCHEMA).alias("unit"),
+        strict_json(text_between(text, UNIT_START, UNIT_END), UNIT_SCHEMA).alias("unit"),
         acc_text.alias("_acc_text"),
     )
-    decoded = sliced.withColumn("acc", F.from_json("_acc_text", ACC_SCHEMA))
+    decoded = sliced.withColumn("acc", _acc_series(F.col("_acc_text")))
     reason = (
         F.when(F.col("_blank"), F.lit(MISSING_PAYLOAD))
         .when(F.col("_as_of").isNull(), F.lit(BAD_HEADER))
         .when(~_unit_ok(F.col("unit")), F.lit(BAD_UNIT_SERIES))
-        .when(~_acc_ok(F.col("acc"), F.col("_acc_text")), F.lit(BAD_ACC_SERIES))
+        .when(~_acc_ok(F.col("acc")), F.lit(BAD_ACC_SERIES))
     )
     return decoded.select(
         *keep,

@@ -12,6 +12,7 @@ from fundlake.operators import ranks as rk
 from fundlake.plans import incremental as inc
 from fundlake.plans import pipelines
 from fundlake.plans.stages import FundTables, read_metrics
+from fundlake.plans import watermarks
 from fundlake.plans.store import TableStore
 from fundlake.sources import sinks
 from tests.compare import assert_same_rows, rows_of_spark
@@ -27,10 +28,12 @@ def test_metrics_update_completes_the_full_build(spark, sf001):
     from fundlake.plans.stages import write_metric_tables
 
     write_metric_tables(store, stored)
+    watermarks.record(store, "metrics", stored)
     new = inc.stage(spark, inc.metrics_increment(spark, t.nav, store), store.path("inc"), schemas.METRICS)
     assert new.count() > 0
     assert_same_rows(rows_of_spark(stored.unionByName(new)), rows_of_spark(full))
     inc.append_metrics(spark, store, new)
+    watermarks.record(store, "metrics", new)
     again = inc.metrics_increment(spark, t.nav, store)
     assert again.count() == 0
 
@@ -44,6 +47,7 @@ def test_metrics_update_with_a_short_look_back(spark, sf001):
     from fundlake.plans.stages import write_metric_tables
 
     write_metric_tables(store, full.where(F.col("date") <= F.lit(cut)))
+    watermarks.record(store, "metrics", full.where(F.col("date") <= F.lit(cut)))
     new = inc.metrics_increment(spark, t.nav, store)
     assert_same_rows(rows_of_spark(new), rows_of_spark(full.where(F.col("date") > F.lit(cut))))
 
@@ -51,15 +55,14 @@ def test_metrics_update_with_a_short_look_back(spark, sf001):
 def test_nav_update_rerun_adds_nothing(spark, sf001):
     store = TableStore.fresh(spark, "test-nav-law")
     stored, batch = inc._split(spark, sf001, store, inc.BATCH_CUTOFF)
-    rows, _ = inc.nav_increment(stored.nav, batch)
-    staged = inc.stage(spark, rows, store.path("inc"), schemas.NAV)
-    assert staged.count() > 0
-    inc.append_nav(spark, store, staged)
+    before = stored.nav.count()
+    watermarks.record(store, "nav", stored.nav)
+    staged = inc.refresh_nav(spark, store, batch)
+    added = staged.count()
+    assert added > 0
     after = sinks.read(spark, store.path("nav"), schemas.NAV)
-    assert after.count() == stored.nav.count() + staged.count()
-    again, _ = inc.nav_increment(after, batch)
-    assert again.count() == 0
-    inc.append_nav(spark, store, staged)
+    assert after.count() == before + added
+    assert inc.refresh_nav(spark, store, batch).count() == 0
     assert sinks.read(spark, store.path("nav"), schemas.NAV).count() == after.count()
 
 
@@ -68,8 +71,7 @@ def test_nav_update_from_the_start_equals_the_full_build(spark, sf001):
     full = FundTables(spark, sf001).nav
     store = TableStore.fresh(spark, "test-nav-start")
     batch = FundTables(spark, sf001, store.child("batch"))
-    anchors = full.groupBy("category", "fund").agg(F.lit(dt.date(2015, 1, 1)).alias("date"))
-    seed = anchors.select("category", "fund", "date", *[F.lit(None).cast("double").alias(c) for c in ("unit_nav", "acc_nav", "growth")])
+    seed = full.groupBy("category", "fund").agg(F.lit(dt.date(2015, 1, 1)).alias("watermark"))
     rows, _ = inc.nav_increment(seed, batch)
     assert_same_rows(rows_of_spark(rows), rows_of_spark(full))
 
@@ -81,8 +83,8 @@ def test_ranks_update_completes_the_full_build(spark, sf001):
     from fundlake.plans.stages import write_rank_tables
 
     write_rank_tables(store, full.where(F.col("date") <= F.lit(dt.date(2026, 11, 30))))
-    new = inc.stage(spark, inc.ranks_increment(spark, t.metrics, store), store.path("inc"), schemas.RANKS)
-    inc.append_ranks(spark, store, new)
+    watermarks.record(store, "ranks", full.where(F.col("date") <= F.lit(dt.date(2026, 11, 30))), ("category",))
+    inc.refresh_ranks(spark, store, t.metrics)
     again = inc.ranks_increment(spark, t.metrics, store)
     assert again.count() == 0
     from fundlake.plans.stages import read_ranks

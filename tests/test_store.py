@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from fundlake.plans.store import TableStore, shared_root
 
 
@@ -14,6 +16,7 @@ class _Conf:
 
 
 class _Context:
+    master = "local[2]"
     def __init__(self, checkpoint):
         self.checkpoint = checkpoint
 
@@ -44,6 +47,13 @@ def test_warehouse_is_the_fallback():
     assert shared_root(s) == "file:/wh"
 
 
+def test_a_cluster_needs_a_shared_folder():
+    s = _Session({"spark.sql.warehouse.dir": "file:/wh/"})
+    s.sparkContext.master = "spark://host:7077"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(s)
+
+
 def test_each_run_gets_its_own_folder():
     s = _Session({"spark.checkpoint.dir": "/shared"})
     a, b = TableStore.fresh(s), TableStore.fresh(s)
