@@ -201,7 +201,9 @@ def nearest_neighbours(
     asking = tiled(
         routed.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(groups))), ["list", "part"], ["vec_id", "cells", "embedding"], "queries"
     )
-    found = asking.join(entries, "list").select("queries", "entries")
+    # about one pair of tiles a task, as Python gets all rows of an Arrow batch at once
+    pairs = groups * sum(max(1, -(-int(n) // TILE_ROWS)) for n in index.sizes.sum(axis=1))
+    found = asking.join(entries, "list").repartition(pairs, "list", "part", "tile").select("queries", "entries")
     found = found.mapInArrow(_search(k, len(index.second)), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
