@@ -72,19 +72,19 @@ def block_masks(max_bits: int, blocks: int) -> list[int]:
 
 
 def link_group(marks: np.ndarray, max_bits: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Links that hold together every cluster of close ``marks``: a spanning forest, not all pairs."""
+    """Links from the smallest mark of every cluster of close ``marks`` to its others: not all pairs."""
     left, ends_a, ends_b = marks, [], []
     while len(left):
-        queue, left = [left[0]], left[1:]
+        queue, left, cluster = [left[0]], left[1:], [left[:1]]
         while queue and len(left):
-            mark = queue.pop()
-            near = np.bitwise_count(left ^ mark) <= max_bits
-            found = left[near]
-            if len(found):
-                ends_a.append(np.full(len(found), mark))
-                ends_b.append(found)
-                queue.extend(found)
+            near = np.bitwise_count(left ^ queue.pop()) <= max_bits
+            if near.any():
+                cluster.append(left[near])
+                queue.extend(cluster[-1])
                 left = left[~near]
+        members = np.sort(np.concatenate(cluster))
+        ends_a.append(np.full(len(members) - 1, members[0]))
+        ends_b.append(members[1:])
     return ends_a, ends_b
 
 
