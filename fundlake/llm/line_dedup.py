@@ -11,7 +11,7 @@ from __future__ import annotations
 import string
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.llm.scratch import fresh_store, save
@@ -21,8 +21,6 @@ MIN_CHARS = 10
 BATCHES = 4
 # Runs of one level that are compacted into one.
 FAN_IN = 2
-# Buckets of every run. Choose it so that a bucket of all hashes fits in a task's memory.
-BUCKETS = 64
 
 _BLANKS = " \t\n\x0b\x0c\r"
 _HASH = ["hash_a", "hash_b"]
@@ -50,8 +48,9 @@ def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 class HashRuns:
     """Sorted runs of line hashes by level; no hash lies in two of them."""
 
-    def __init__(self, store: TableStore, buckets: int):
-        self.store, self.buckets = store, buckets
+    def __init__(self, spark: SparkSession, store: TableStore, buckets: int | None):
+        # by default as many buckets as a shuffle has partitions: each task writes one file, and joins need no other split
+        self.store, self.buckets = store, buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.label = "line_runs_" + store.root.rsplit("-", 1)[-1]
         self.levels: list[list[DataFrame]] = []
         self.names: list[str] = []
@@ -86,23 +85,24 @@ class HashRuns:
                 spark.sql(f"DROP TABLE {name}")
 
 
-def repeated_lines(docs: DataFrame, min_chars: int, batches: int, buckets: int, store: TableStore) -> DataFrame | None:
+def repeated_lines(docs: DataFrame, min_chars: int, batches: int, buckets: int | None, store: TableStore) -> DataFrame | None:
     """``(doc_id, text_hash, dropped)``: sorted positions of the lines each document loses."""
     shares = [i / batches for i in range(1, batches)]
     bounds = docs.approxQuantile("doc_id", shares, 0.01) if shares else []
-    bounds = [None, *sorted({int(bound) for bound in bounds or [] if bound is not None}), None]
-    runs, dropped = HashRuns(store, buckets), []
-    for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
-        batch = docs.where("doc_id is not null and text is not null")
-        batch = batch if low is None else batch.where(F.col("doc_id") >= low)
-        batch = batch if high is None else batch.where(F.col("doc_id") < high)
-        lines = save(hashed_lines(batch, min_chars), store, f"lines_{number}")
+    bounds = sorted({int(bound) for bound in bounds or [] if bound is not None})
+    runs, dropped = HashRuns(docs.sparkSession, store, buckets), []
+    # texts are read once; each batch then reads its own folder of hashes
+    batch = reduce(Column.__add__, [(F.col("doc_id") >= bound).cast("int") for bound in bounds], F.lit(0))
+    hashed = hashed_lines(docs.where("doc_id is not null and text is not null"), min_chars).withColumn("batch", batch)
+    hashed = save(hashed, store, "lines", "batch")
+    for number in range(len(bounds) + 1):
+        lines = hashed.where(F.col("batch") == number).drop("batch")
         marks = lines.groupBy(*_HASH).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).withColumn("old", F.lit(False))
         for run in runs.all():
             marks = marks.join(run.withColumn("met", F.lit(True)), _HASH, "left")
             marks = marks.withColumn("old", F.col("old") | F.col("met").isNotNull()).drop("met")
         marks = save(marks, store, f"marks_{number}")
-        if high is not None:
+        if number < len(bounds):
             runs.add(marks.where("not old"))
         later = marks.where("old or first < last").select(*_HASH, F.when(~F.col("old"), F.col("first")).alias("holder"))
         found = lines.join(later, _HASH).where("holder is null or doc_id > holder")
@@ -120,7 +120,7 @@ def without_lines(lines: Column, dropped: Column) -> Column:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_CHARS, batches: int = BATCHES, buckets: int = BUCKETS, store: TableStore | None = None
+    docs: DataFrame, min_chars: int = MIN_CHARS, batches: int = BATCHES, buckets: int | None = None, store: TableStore | None = None
 ) -> DataFrame:
     """``docs`` without lines that a document with a smaller ``doc_id`` holds, plus ``n_lines`` and ``n_dropped``.
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from fundlake.plans.store import TableStore
 
 
-def save(df: DataFrame, store: TableStore, name: str) -> DataFrame:
-    """Write ``df`` under ``name`` and return it as read back from there."""
+def save(df: DataFrame, store: TableStore, name: str, *folders: str) -> DataFrame:
+    """Write ``df`` under ``name``, with a folder for each value of the columns ``folders``, and return it as read back."""
     path = store.path(name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
