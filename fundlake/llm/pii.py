@@ -37,18 +37,36 @@ SYLLABLES = {
 
 _SECRET_NAME = r"(?i:password|passwd|pwd|token|secret|api[_-]?key)\s*[=:]\s*[\"']?"
 _NAMED = "|".join([*(name for group in GIVEN_NAMES.values() for name in group.split()), *(rf"{title}\.?" for title in TITLES.split())])
+_IP = r"(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": _SECRET_NAME + r"[A-Za-z0-9_/+-]{8,}+",
     "access key": r"(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "ip": r"(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
-    "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
-    "national id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
-    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])"
-    r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])",
+    "ip": _IP,
+    # a whole row of numbers, up to an e-mail address; what it holds is told apart later
+    "numbers": r"(?:\+|(?=\(?(?:[0-9][ .()-]{0,3}){8}))\(?[0-9]++(?:[ .()-]{1,3}(?![A-Za-z0-9._%+-]++@)[0-9]++)*+",
     "name": rf"(?:{_NAMED}) \p{{Lu}}[\p{{L}}'’-]++",
 }
+# Phone numbers: an area code and two groups; more groups where they would be left over; many short groups after + or 0.
+_ABROAD, _PHONE_END = r"(?:(?:\+|00)[0-9]{1,3}[ .-]?)?", r"(?![0-9]|[.-][0-9])"
+_AREA = r"(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])"
+PHONES = [
+    _ABROAD + r"(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}" + _PHONE_END,
+    _ABROAD + _AREA + r"[0-9]{3,4}[ .-][0-9]{3,4}(?:[.-][0-9]{1,4}(?![0-9])| [0-9]{1,4}(?![ .-]?[0-9])){0,3}" + _PHONE_END,
+    r"(?:\+[0-9]{1,3}|00[0-9]{1,3}[ .-][0-9]{1,4})(?:[ .-]?[0-9]{1,4}){2,6}" + _PHONE_END,
+    r"0[0-9]{1,4}(?:(?: [0-9]{2,4}){3,4}|(?:-[0-9]{2,4}){3,4})" + _PHONE_END,
+    _ABROAD + _AREA + r"[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])",
+    r"\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])",
+]
+# What a row of numbers can hold, once its card numbers stand in angle brackets.
+NUMBERS = {"card": "<[^>]*>", "ip": _IP, "national id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])", "phone": "|".join(PHONES)}
+NUMBER = r"(?<![0-9.+-])(?:" + "|".join(NUMBERS.values()) + ")"
+# Digits in a card number, likeliest first, and how they are grouped: only the last group may be short.
+CARD_SIZES = (16, 15, 14, 13, 19, 18, 17)
+CARD_GROUPS = "^[0-9]{4,}(?:[ -][0-9]{4,})*(?:[ -][0-9]{1,3})?$"
+# Kinds that are written with or without spaces and signs.
+SPACED = ("card", "phone", "iban", "national id")
 # An entity starts where no word, number or address goes on.
 ENTITY = r"(?<![\p{L}0-9._%+@-])(?=[\p{L}0-9(+._%-])(?:" + "|".join(PATTERNS.values()) + ")"
 
@@ -57,11 +75,11 @@ _DIGEST = "sha2(concat_ws('|', '{key}', kind, core, attempt), 256)"
 _DRAW = "cast(conv(substr(digest, 2 * ((i - 1) % 32) + 1, 2), 16, 10) as int)"
 
 
-def _kind(match: Column) -> Column:
+def _kind(text: Column, patterns: dict[str, str]) -> Column:
     """Type of one match, by the first pattern that covers it whole."""
     kind = F.lit(None).cast("string")
-    for name in reversed(PATTERNS):
-        kind = F.when(match.rlike(f"^(?:{PATTERNS[name]})$"), F.lit(name)).otherwise(kind)
+    for name in reversed(patterns):
+        kind = F.when(text.rlike(f"^(?:{patterns[name]})$"), F.lit(name)).otherwise(kind)
     return kind
 
 
@@ -71,16 +89,55 @@ def _luhn_sum(digits: str) -> str:
     return f"aggregate({doubled}, 0, (total, d) -> total + if(d > 9, d - 9, d))"
 
 
+def _luhn(digits: Column) -> Column:
+    """Luhn sum of a string of digits."""
+    backwards = F.transform(F.split(F.reverse(digits), "(?<=.)(?=.)"), lambda digit, i: digit.cast("int") * (1 + i % 2))
+    return F.aggregate(backwards, F.lit(0), lambda total, d: total + F.when(d > 9, d - 9).otherwise(d))
+
+
+def _mark_cards(row: Column) -> Column:
+    """A row of numbers with angle brackets around each card number that has a valid check digit."""
+    starts = F.regexp_extract_all(row, F.lit("(?<![0-9])(?=([0-9]{4}(?:[ -]?[0-9]){9,15}(?![0-9])))"), F.lit(1))
+    sizes = [f"^([0-9](?:[ -]?[0-9]){{{size - 1}}})(?![0-9])" for size in CARD_SIZES]
+    cards = F.flatten(F.transform(starts, lambda start: F.array(*[F.regexp_extract(start, size, 1) for size in sizes])))
+    cards = F.filter(cards, lambda card: card.rlike(CARD_GROUPS))
+    cards = F.transform(cards, lambda card: F.struct(card.alias("card"), F.regexp_replace(card, "[^0-9]", "").alias("digits")))
+    return F.aggregate(
+        F.filter(cards, lambda card: _luhn(card["digits"]) % 10 == 0),
+        row,
+        # not inside a card number found before
+        lambda text, card: F.regexp_replace(
+            text, F.concat(F.lit("(?<![0-9])"), card["card"], F.lit("(?![0-9])(?![^<]*>)")), F.concat(F.lit("<"), card["card"], F.lit(">"))
+        ),
+    )
+
+
+def _part(kind: Column | None, body: Column) -> Column:
+    return F.struct((F.lit(None) if kind is None else kind).cast("string").alias("kind"), body.alias("body"))
+
+
 def _parts(found: DataFrame) -> DataFrame:
-    """Split each match into what names its type or gender (``lead``) and the identifying ``body`` with its plain form ``core``."""
-    lead = F.when(F.col("kind") == "secret", F.regexp_extract("match", f"^{_SECRET_NAME}", 0))
-    lead = lead.when(F.col("kind") == "name", F.regexp_extract("match", "^[^ ]+ ", 0)).otherwise("")
-    found = found.withColumn("lead", lead).withColumn("body", F.expr("substr(match, length(lead) + 1)"))
-    numbers = F.regexp_replace("body", "[^0-9A-Za-z]", "")
-    core = F.when(F.col("kind").isin("card", "phone", "iban", "national id"), numbers)
-    core = core.when(F.col("kind").isin("email", "name"), F.lower("body")).otherwise(F.col("body"))
-    found = found.withColumn("core", core)
-    return found.where(f"kind != 'card' or {_luhn_sum('core')} % 10 = 0")
+    """Cut each match into ``parts``: entities with their ``kind``, and without one the text that stays."""
+    match, kind = F.col("match"), F.col("kind")
+    found = found.withColumn("marked", F.when(kind == "numbers", _mark_cards(match)))
+    numbers = F.zip_with(
+        F.split("marked", NUMBER, -1),
+        F.regexp_extract_all("marked", F.lit(NUMBER), F.lit(0)),
+        lambda plain, number: F.array(_part(None, plain), _part(_kind(number, NUMBERS), F.translate(number, "<>", ""))),
+    )
+    words = F.split(match, "(?<= )|(?= )")
+    name = F.transform(words, lambda word, i: _part(F.when(i == F.size(words) - 1, "name").when(word != " ", "given"), word))
+    prefix = F.regexp_extract(match, f"^{_SECRET_NAME}", 0)
+    secret = F.array(_part(None, prefix), _part(kind, F.substr(match, F.length(prefix) + 1)))
+    parts = F.when(kind == "numbers", F.flatten(numbers)).when(kind == "name", name).when(kind == "secret", secret)
+    found = found.select("match", parts.otherwise(F.array(_part(kind, match))).alias("parts"))
+    return found.where(F.exists("parts", lambda part: part["kind"].isNotNull()))
+
+
+def _core(kind: Column, body: Column) -> Column:
+    """Plain form of an entity, the same for all ways to write it."""
+    core = F.when(kind.isin(*SPACED), F.regexp_replace(body, "[^0-9A-Za-z]", ""))
+    return core.when(kind.isin("email", "name"), F.lower(body)).otherwise(body)
 
 
 def _surrogate(attempt: int) -> dict[str, str]:
@@ -162,22 +219,29 @@ def replace_personal_data(docs: DataFrame, key: str, store: TableStore | None =
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), matches.alias("matches"))
     found = save(rows.where(F.size("matches") > 0).dropDuplicates(["doc_id", "text_hash"]), store, "found")
     mentions = found.select("doc_id", "text_hash", F.posexplode("matches").alias("place", "match"))
-    known = _parts(found.select(F.explode("matches").alias("match")).distinct().withColumn("kind", _kind(F.col("match"))))
-    known = save(known, store, "matches")
-    given = surrogates(known.select("kind", "core").distinct(), key, store)
-    named = F.coalesce(F.get(F.array(_given_name_map(key)), F.lit(0))[F.rtrim("lead")], F.rtrim("lead"))
-    lead = F.when(F.col("kind") == "name", F.concat(named, F.lit(" "))).otherwise(F.col("lead"))
+    known = found.select(F.explode("matches").alias("match")).distinct().withColumn("kind", _kind(F.col("match"), PATTERNS))
+    parts = _parts(known).select("match", F.posexplode("parts").alias("place", "part")).select("match", "place", "part.*")
+    parts = save(parts.withColumn("core", _core(F.col("kind"), F.col("body"))), store, "parts")
+    drawn = F.col("kind").isNotNull() & (F.col("kind") != "given")
+    given = surrogates(parts.where(drawn).select("kind", "core").distinct(), key, store)
     # numbers keep the spaces and signs of each mention
     filled = F.expr(
         "array_join(transform(sequence(1, length(body)), i -> if(substr(body, i, 1) rlike '[0-9A-Za-z]', "
         "substr(surrogate, length(regexp_replace(substr(body, 1, i), '[^0-9A-Za-z]', '')), 1), substr(body, i, 1))), '')"
     )
-    body = F.when(F.col("kind").isin("card", "phone", "iban", "national id"), filled).otherwise(F.col("surrogate"))
-    replaced = save(known.join(given, ["kind", "core"]).select("match", F.concat(lead, body).alias("new")), store, "replaced")
+    new = F.when(F.col("kind").isin(*SPACED), filled).otherwise(F.col("surrogate"))
+    entities = parts.join(given, ["kind", "core"]).select("match", "place", "kind", "body", new.alias("new"))
+    given_name = F.get(F.array(_given_name_map(key)), F.lit(0))[F.col("body")]
+    others = parts.where(~drawn).select("match", "place", "kind", "body", F.coalesce(F.when(F.col("kind") == "given", given_name), "body").alias("new"))
+    replaced = entities.union(others).groupBy("match").agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("place", "new")))["new"], "").alias("new"),
+        F.count_if(F.col("kind") != "given").alias("n"),
+    )
+    replaced = save(replaced, store, "replaced")
     per_text = mentions.join(replaced, "match", "left").groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
     per_text = per_text.agg(
         F.array_sort(F.collect_list(F.struct("place", F.coalesce("new", "match").alias("new")))).alias("_new"),
-        F.count("new").alias("_count"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("_count"),
     )
     per_text = save(per_text.where("_count > 0"), store, "per_text")
     joined = docs.join(per_text, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")

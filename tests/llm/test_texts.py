@@ -101,6 +101,31 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+# Made-up numbers that stand side by side, with how many are private and what must not stay.
+ROWS_OF_NUMBERS = [
+    ("4111 1111 1111 1111 123", 1, "4111 1111"),
+    ("4111 1111 1111 1111 12/27", 1, "4111 1111"),
+    ("4111 1111 1111 1111 555 123 4567", 2, "4111 1111|123 4567"),
+    ("3782 822463 10005 4111-1111-1111-1111", 2, "822463|1111"),
+    ("555-123-4567 555-123-4568", 2, "123-456"),
+    ("123-45-6789 123-45-6780", 2, "45-678"),
+    ("0049 151 2345 6789", 1, "2345|6789"),
+    ("12 555-123-4567 10.1.2.3", 2, r"4567|10\.1\.2\.3"),
+    ("06 12 34 56 78", 1, "34 56 78"),
+    ("555 123 4567 12@mail.example.com", 2, "4567|12@mail"),
+    ("4111111111111112", 0, "none"),
+]
+
+
+def test_numbers_side_by_side_are_all_replaced(spark):
+    docs = spark.createDataFrame([(i, f"see {text}, ok") for i, (text, _, _) in enumerate(ROWS_OF_NUMBERS)], "doc_id long, text string")
+    new = {row.doc_id: row for row in replace_personal_data(docs, "k").collect()}
+    for i, (text, count, private) in enumerate(ROWS_OF_NUMBERS):
+        assert new[i].n_entities == count, (text, new[i].text)
+        assert not re.search(private, new[i].text), (text, new[i].text)
+        assert len(new[i].text) == len(f"see {text}, ok") or "@" in text or "10.1" in text
+
+
 def test_surrogates_differ_where_entities_do(spark):
     docs = spark.createDataFrame([(i, f"host {i % 250 + 1}.{i // 250 + 1}.7.9") for i in range(2000)], "doc_id long, text string")
     assert replace_personal_data(docs, "k").select("text").distinct().count() == 2000
