@@ -19,16 +19,37 @@ from fundlake.plans.store import TableStore
 
 # Given names by gender and script. A name is replaced by another of its own group.
 GIVEN_NAMES = {
-    "female, Latin": "Amelia Anna Barbara Camille Carmen Caroline Charlotte Christine Claudia Elena Elizabeth Emily Emma "
-    "Hannah Isabel Jennifer Jessica Julia Karen Laura Linda Lucia Margaret Maria Marie Nicole Olivia Patricia Petra Sabine "
-    "Sandra Sarah Sophie Susan Teresa Ursula",
-    "male, Latin": "Alejandro Alexander Andrew Antonio Carlos Charles Christopher Daniel David Diego Edward François George "
-    "Hans Henry Jacques James Javier Jean John Jorge Joseph Klaus Luis Manuel Matthew Michael Miguel Oliver Patrick Paul "
-    "Peter Pierre Richard Robert Stefan Thomas William Wolfgang",
-    "female, Cyrillic": "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    "male, Cyrillic": "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
+    "female, Latin": "Abigail Agnes Alexandra Alice Alicia Alison Allison Amanda Amelia Amy Ana Andrea Angela Anita Ann Anna Anne Annette "
+    "Antonia Ashley Audrey Barbara Beatrice Beth Betty Beverly Birgit Brenda Brigitte Camille Carla Carmen Carol Caroline Carolyn "
+    "Catherine Cécile Charlotte Cheryl Chloe Christina Christine Cindy Claire Clara Claudia Cristina Cynthia Daniela Deborah Debra "
+    "Denise Diana Diane Donna Doris Dorothy Elena Elisabeth Elizabeth Ella Ellen Emily Emma Erika Esther Eva Evelyn Fatima Fiona "
+    "Frances Françoise Gabriele Gisela Gloria Hannah Heather Heidi Heike Helen Helena Ingrid Irene Isabel Isabella Jacqueline Jane "
+    "Janet Janice Jean Jennifer Jessica Joan Joanna Joyce Judith Judy Julia Julie Karen Karin Katharina Katherine Kathleen Kathryn "
+    "Katie Kelly Kimberly Kristen Laura Lauren Leah Linda Lisa Louise Lucia Lucy Lynn Madeleine Margaret Maria María Marie Marilyn "
+    "Marta Martha Martina Mary Megan Melissa Michelle Monica Monika Nadia Nancy Natalie Nathalie Nicole Nina Olivia Pamela Patricia "
+    "Paula Petra Priya Rachel Rebecca Renate Rita Rosa Ruth Sabine Samantha Sandra Sara Sarah Sharon Shirley Silvia Simone Sofia "
+    "Sonia Sophia Sophie Stephanie Susan Susanne Sylvia Tanja Teresa Theresa Tina Ursula Valerie Vanessa Vera Veronica Wendy Yvonne",
+    "male, Latin": "Aaron Adam Adrian Ahmed Alan Albert Alejandro Alex Alexander Alfred Ali Allen Andreas Andrew Anthony Antonio Arthur "
+    "Barry Ben Benjamin Bernard Bernd Bill Bob Brandon Brian Bruce Bryan Carl Carlos Charles Chris Christian Christopher Claude Craig "
+    "Dan Daniel David Dennis Diego Dieter Donald Douglas Edward Edwin Enrique Eric Erik Ernest Eugene Fernando Francis Francisco "
+    "François Frank Franz Fred Frederick Fritz Gary Geoffrey George Gerald Gerhard Gilbert Giovanni Giuseppe Greg Gregory Günter "
+    "Hans Harold Harry Heinz Helmut Henri Henry Herbert Howard Hugo Ian Isaac Ivan Jack Jacob Jacques James Jason Javier Jeff "
+    "Jeffrey Jeremy Jerry Jim Joe Johann John Jonathan Jorge José Joseph Joshua Juan Julian Jürgen Justin Karl Keith Kenneth Kevin "
+    "Klaus Kurt Larry Lawrence Leo Leon Leonard Louis Luca Lucas Luis Lukas Manfred Manuel Marco Marcus Mario Mark Markus Martin "
+    "Matthew Matthias Max Michael Michel Miguel Mike Mohamed Mohammed Muhammad Nathan Nicholas Nicolas Oliver Oscar Otto Pablo "
+    "Patrick Paul Pedro Peter Philip Philippe Phillip Pierre Rafael Rainer Ralph Raymond Richard Robert Roberto Roger Roland Ronald "
+    "Roy Rudolf Russell Ryan Sam Samuel Scott Sean Sebastian Sergio Simon Stefan Stephen Steve Steven Stuart Terry Theodore Thomas "
+    "Tim Timothy Tobias Todd Tom Tony Uwe Victor Vincent Walter Werner Wilhelm William Wolfgang",
+    "female, Cyrillic": "Александра Алина Алла Анастасия Анна Валентина Вера Виктория Галина Дарья Евгения Екатерина Елена Ирина Ксения "
+    "Лариса Людмила Марина Мария Надежда Наталья Нина Оксана Ольга Светлана Татьяна Юлия",
+    "male, Cyrillic": "Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валерий Василий Виктор Виталий Владимир Вячеслав Георгий "
+    "Григорий Денис Дмитрий Евгений Иван Игорь Илья Кирилл Константин Максим Михаил Никита Николай Олег Павел Пётр Роман Сергей "
+    "Степан Юрий",
 }
-TITLES = "Mr Mrs Ms Herr Frau Madame Monsieur Señor Señora"
+TITLES = "Mr Mrs Ms Miss Mister Dr Prof Herr Frau Madame Monsieur Mme Señor Señora"
+# Small words before a surname.
+PARTICLES = "van von der den de del della di da dos du la le ten ter zu bin ibn al"
+INITIALS = (string.ascii_uppercase, "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ")
 # Sixteen syllables for made-up surnames of each script, one for each hexadecimal digit.
 SYLLABLES = {
     "Latin": "bar ben dal den fal gar hol kel lan mer nor pel ras sel tor win",
@@ -36,7 +57,23 @@ SYLLABLES = {
 }
 
 _SECRET_NAME = r"(?i:password|passwd|pwd|token|secret|api[_-]?key)\s*[=:]\s*[\"']?"
-_NAMED = "|".join([*(name for group in GIVEN_NAMES.values() for name in group.split()), *(rf"{title}\.?" for title in TITLES.split())])
+
+
+def _any_of(words: str) -> str:
+    """Pattern for one of ``words``, by first letter, so that most of them are never tried."""
+    tails: dict[str, list[str]] = {}
+    for word in sorted(set(words.split())):
+        tails.setdefault(word[0], []).append(word[1:])
+    return "(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in tails.items()) + ")"
+
+
+_TITLE = _any_of(TITLES) + r"\.?"
+_GIVEN = _any_of(" ".join(GIVEN_NAMES.values()))
+_INITIAL = r"\p{Lu}(?:\.\p{Lu})*+\.?"
+_PARTICLE = _any_of(PARTICLES)
+# A capitalised word of two letters or more; the s of a genitive does not belong to it.
+_SURNAME = r"\p{Lu}(?:\p{L}|['’]\p{Lu})\p{L}*+(?:['’-]\p{Lu}\p{L}*+)*+"
+_TO_SURNAME = rf"(?:[ -](?:{_GIVEN}|{_INITIAL})(?![\p{{L}}])){{0,4}}(?: {_PARTICLE}){{0,3}} {_SURNAME}"
 _IP = r"(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -46,7 +83,8 @@ PATTERNS = {
     "ip": _IP,
     # a whole row of numbers, up to an e-mail address; what it holds is told apart later
     "numbers": r"(?:\+|(?=\(?(?:[0-9][ .()-]{0,3}){8}))\(?[0-9]++(?:[ .()-]{1,3}(?![A-Za-z0-9._%+-]++@)[0-9]++)*+",
-    "name": rf"(?:{_NAMED}) \p{{Lu}}[\p{{L}}'’-]++",
+    # after a title, a word before the surname may be a given name that no list has
+    "name": rf"(?:{_TITLE}(?: {_TITLE}){{0,2}}(?: {_GIVEN}(?![\p{{L}}])| {_SURNAME}(?= (?:{_INITIAL} )?{_SURNAME}))?|{_GIVEN}){_TO_SURNAME}",
 }
 # Phone numbers: an area code and two groups; more groups where they would be left over; many short groups after + or 0.
 _ABROAD, _PHONE_END = r"(?:(?:\+|00)[0-9]{1,3}[ .-]?)?", r"(?![0-9]|[.-][0-9])"
@@ -65,6 +103,10 @@ NUMBER = r"(?<![0-9.+-])(?:" + "|".join(NUMBERS.values()) + ")"
 # Digits in a card number, likeliest first, and how they are grouped: only the last group may be short.
 CARD_SIZES = (16, 15, 14, 13, 19, 18, 17)
 CARD_GROUPS = "^[0-9]{4,}(?:[ -][0-9]{4,})*(?:[ -][0-9]{1,3})?$"
+# Words of a name that are not its surname.
+NOT_SURNAME = rf"^(?:{_TITLE}|{_GIVEN}(?:-{_GIVEN})*|{_INITIAL}|{_PARTICLE}| )$"
+# Words that may repeat a part of a name found elsewhere in the text.
+LONE_NAME = rf"(?<![\p{{L}}0-9@_]){_SURNAME}(?![\p{{L}}0-9@_])"
 # Kinds that are written with or without spaces and signs.
 SPACED = ("card", "phone", "iban", "national id")
 # An entity starts where no word, number or address goes on.
@@ -126,7 +168,8 @@ def _parts(found: DataFrame) -> DataFrame:
         lambda plain, number: F.array(_part(None, plain), _part(_kind(number, NUMBERS), F.translate(number, "<>", ""))),
     )
     words = F.split(match, "(?<= )|(?= )")
-    name = F.transform(words, lambda word, i: _part(F.when(i == F.size(words) - 1, "name").when(word != " ", "given"), word))
+    surname = lambda word, i: (i == F.size(words) - 1) | ~word.rlike(NOT_SURNAME)
+    name = F.transform(words, lambda word, i: _part(F.when(surname(word, i), "name").when(word != " ", "given"), word))
     prefix = F.regexp_extract(match, f"^{_SECRET_NAME}", 0)
     secret = F.array(_part(None, prefix), _part(kind, F.substr(match, F.length(prefix) + 1)))
     parts = F.when(kind == "numbers", F.flatten(numbers)).when(kind == "name", name).when(kind == "secret", secret)
@@ -193,13 +236,29 @@ def surrogates(entities: DataFrame, key: str, store: TableStore, max_draws: int
     raise ValueError(f"no free surrogates left for some entities after {max_draws} draws")
 
 
-def _given_name_map(key: str) -> Column:
-    """Each given name's surrogate: the next one of its group in an order that the key decides."""
+def _given_names(word: Column, key: str) -> Column:
+    """Surrogate of given names and initials; titles and particles stay.
+
+    Each name gives way to the next one of its group, in an order that the key decides.
+    """
     pairs = {}
     for names in map(str.split, GIVEN_NAMES.values()):
         ring = sorted(names, key=lambda name: hashlib.sha256(f"{key}|{name}".encode()).digest())
         pairs |= dict(zip(ring, [*ring[1:], ring[0]]))
-    return F.create_map(*[F.lit(part) for pair in pairs.items() for part in pair])
+    given = F.get(F.array(F.create_map(*[F.lit(part) for pair in pairs.items() for part in pair])), F.lit(0))
+    shift = 1 + hashlib.sha256(f"{key}|initials".encode()).digest()[0] % 25
+    turned = [letters[shift:] + letters[:shift] for letters in INITIALS]
+    initials = F.translate(word, "".join(INITIALS), "".join(turned))
+    names = F.array_join(F.transform(F.split(word, "-"), lambda name: F.coalesce(given[name], name)), "-")
+    return F.when(word.rlike(f"^{_INITIAL}$"), initials).otherwise(names)
+
+
+def _rename_again(plain: Column, names: Column) -> Column:
+    """Text between entities, with the surrogates in ``names`` for words that repeat a part of a name."""
+    words = F.regexp_extract_all(plain, F.lit(LONE_NAME), F.lit(0))
+    new = lambda word: F.get(names["new"], (F.array_position(names["old"], word) - 1).cast("int"))
+    pieces = F.zip_with(F.split(plain, LONE_NAME, -1), words, lambda gap, word: F.array(gap, F.coalesce(new(word), word)))
+    return F.array_join(F.flatten(pieces), "")
 
 
 def replace_personal_data(docs: DataFrame, key: str, store: TableStore | None = None) -> DataFrame:
@@ -207,14 +266,14 @@ def replace_personal_data(docs: DataFrame, key: str, store: TableStore | None =
 
     Covers e-mail addresses, phone, card, account and national identity numbers,
     IP addresses, passwords and access keys, and people named with a common
-    given name or a title.  Card numbers count only with a valid check digit,
+    given name or a title, also where the text repeats one part of their name.  Card numbers count only with a valid check digit,
     and surrogates have one too.  Texts without personal data, and null texts,
     stay as they are; repeated rows stay; an empty table gives no rows.  All
     other columns stay; one named ``n_entities`` is replaced.
     """
     store = store or fresh_store(docs, "personal-data")
     # few texts hold any of the signs that an entity needs, so most skip the long pattern
-    possible = F.col("text").rlike(rf"[0-9@]|(?i:passw|token|secret|api.?key)|(?<!\p{{L}})(?:{_NAMED}) \p{{Lu}}")
+    possible = F.col("text").rlike(rf"[0-9@]|(?i:passw|token|secret|api.?key)|(?<!\p{{L}})(?:{_TITLE}|{_GIVEN})[ -]\p{{L}}")
     matches = F.when(possible, F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), matches.alias("matches"))
     found = save(rows.where(F.size("matches") > 0).dropDuplicates(["doc_id", "text_hash"]), store, "found")
@@ -231,24 +290,32 @@ def replace_personal_data(docs: DataFrame, key: str, store: TableStore | None =
     )
     new = F.when(F.col("kind").isin(*SPACED), filled).otherwise(F.col("surrogate"))
     entities = parts.join(given, ["kind", "core"]).select("match", "place", "kind", "body", new.alias("new"))
-    given_name = F.get(F.array(_given_name_map(key)), F.lit(0))[F.col("body")]
-    others = parts.where(~drawn).select("match", "place", "kind", "body", F.coalesce(F.when(F.col("kind") == "given", given_name), "body").alias("new"))
+    new = F.when(F.col("kind") == "given", _given_names(F.col("body"), key)).otherwise(F.col("body"))
+    others = parts.where(~drawn).select("match", "place", "kind", "body", new.alias("new"))
+    part_of_name = F.col("kind").isin("given", "name") & (F.col("body") != F.col("new")) & F.col("body").rlike(f"^{_SURNAME}$")
     replaced = entities.union(others).groupBy("match").agg(
         F.array_join(F.array_sort(F.collect_list(F.struct("place", "new")))["new"], "").alias("new"),
-        F.count_if(F.col("kind") != "given").alias("n"),
+        # a name counts once, however many words it has
+        F.when(F.bool_or(F.col("kind") == "name"), 1).otherwise(F.count("kind")).alias("n"),
+        F.collect_set(F.when(part_of_name, F.struct(F.col("body").alias("old"), "new"))).alias("names"),
     )
     replaced = save(replaced, store, "replaced")
     per_text = mentions.join(replaced, "match", "left").groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
     per_text = per_text.agg(
         F.array_sort(F.collect_list(F.struct("place", F.coalesce("new", "match").alias("new")))).alias("_new"),
         F.coalesce(F.sum("n"), F.lit(0)).alias("_count"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("names")))).alias("_names"),
     )
     per_text = save(per_text.where("_count > 0"), store, "per_text")
     joined = docs.join(per_text, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    between = F.split("text", ENTITY, -1)
+    joined = joined.withColumn("_between", F.when(F.col("_new").isNotNull(), F.split("text", ENTITY, -1)))
+    names, named = F.col("_names"), F.size("_names") > 0
+    between = F.when(named, F.transform("_between", lambda plain: _rename_again(plain, names))).otherwise(F.col("_between"))
     text = F.zip_with(between, F.col("_new.new"), lambda plain, new: F.concat(plain, F.coalesce(new, F.lit(""))))
     text = F.when(F.col("_new").isNull(), F.col("text")).otherwise(F.array_join(text, ""))
+    words = F.flatten(F.transform("_between", lambda plain: F.regexp_extract_all(plain, F.lit(LONE_NAME), F.lit(0))))
+    again = F.when(named, F.size(F.filter(words, lambda word: F.array_contains(names["old"], word)))).otherwise(0)
     return joined.select(
         *[text.alias(name) if name == "text" else F.col(name) for name in docs.columns if name != "n_entities"],
-        F.coalesce("_count", F.lit(0)).cast("long").alias("n_entities"),
+        (F.coalesce("_count", F.lit(0)) + again).cast("long").alias("n_entities"),
     )

@@ -126,6 +126,27 @@ def test_numbers_side_by_side_are_all_replaced(spark):
         assert len(new[i].text) == len(f"see {text}, ok") or "@" in text or "10.1" in text
 
 
+# Made-up people, with how many mentions there are.
+PEOPLE = [
+    ("Mr John Smith left. Later Smith's car and Smith came.", 3),
+    ("Anna Maria Schmidt met Hans-Peter von Schmidt", 2),
+    ("then John F. Smith and Mary Smith", 2),
+    ("Dr. Xavier Smith spoke", 1),
+    ("A Smith is a craftsman", 0),
+]
+
+
+def test_names_are_replaced_whole_and_again(spark):
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(PEOPLE)], "doc_id long, text string")
+    new = {row.doc_id: row for row in replace_personal_data(docs, "k").collect()}
+    assert [new[i].n_entities for i in range(len(PEOPLE))] == [count for _, count in PEOPLE]
+    assert not re.search("Smith|Schmidt|John|Anna|Maria|Hans|Peter|Mary|Xavier| F[.]", " ".join(new[i].text for i in range(4)))
+    surname = re.match(r"Mr \w+ (\w+) left. Later (\w+)'s car and (\w+) came.", new[0].text)
+    assert len(set(surname.groups())) == 1
+    assert new[2].text.count(surname[1]) == 2 and f" {surname[1]} spoke" in new[3].text
+    assert new[4].text == PEOPLE[4][0]
+
+
 def test_surrogates_differ_where_entities_do(spark):
     docs = spark.createDataFrame([(i, f"host {i % 250 + 1}.{i // 250 + 1}.7.9") for i in range(2000)], "doc_id long, text string")
     assert replace_personal_data(docs, "k").select("text").distinct().count() == 2000
