@@ -9,6 +9,7 @@ stay different and every mention of one entity reads alike in all documents.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -112,6 +113,8 @@ SPACED = ("card", "phone", "iban", "national id")
 # An entity starts where no word, number or address goes on.
 ENTITY = r"(?<![\p{L}0-9._%+@-])(?=[\p{L}0-9(+._%-])(?:" + "|".join(PATTERNS.values()) + ")"
 
+# Draws of surrogates as long as the entity, before they grow.
+SAME_LENGTH_DRAWS = 4
 _DIGEST = "sha2(concat_ws('|', '{key}', kind, core, attempt), 256)"
 # A number from 0 to 255 for the i-th character, from the digest.
 _DRAW = "cast(conv(substr(digest, 2 * ((i - 1) % 32) + 1, 2), 16, 10) as int)"
@@ -194,6 +197,11 @@ def _surrogate(attempt: int) -> dict[str, str]:
     )
     hexadecimal = f"array_join(transform(sequence(1, length(core)), i -> substr('0123456789abcdef', {_DRAW} % 16 + 1, 1)), '')"
     digits = same_shape.format(of="core")
+    # after a few draws from the same space as the entities, from ever larger ones
+    longer = max(0, attempt - SAME_LENGTH_DRAWS + 1)
+    more = f"array_join(transform(sequence(33 - {min(longer, 32)}, 32), i -> {{of}}), '')" if longer else "''"
+    more_letters = more.format(of=f"substr('{string.ascii_lowercase}', {_DRAW} % 26 + 1, 1)")
+    more_digits = more.format(of=f"{_DRAW} % 10")
     card = f"concat(substr(core, 1, 1), substr({digits}, 2, length(core) - 2))"
     syllables = {
         script: f"array_join(transform(sequence(1, {3 + attempt}), i -> element_at(split('{parts}', ' '), {_DRAW} % 16 + 1)), '')"
@@ -201,25 +209,29 @@ def _surrogate(attempt: int) -> dict[str, str]:
     }
     return {
         # one surrogate domain for each real one, under a name reserved for examples
-        "email": "concat(" + same_shape.format(of="split_part(core, '@', 1)") + ", '@', translate(substr(sha2(concat('{key}', "
+        "email": "concat(" + same_shape.format(of="split_part(core, '@', 1)") + f", {more_letters}, '@', " + "translate(substr(sha2(concat('{key}', "
         "split_part(core, '@', 2)), 256), 1, 10), '0123456789', 'ghijklmnop'), '.example')",
-        "secret": f"if(core rlike '^[0-9a-f]+$', {hexadecimal}, {digits})",
+        "secret": f"concat(if(core rlike '^[0-9a-f]+$', {hexadecimal}, {digits}), {more_digits})",
         "access key": f"concat(substr(core, 1, 4), substr({digits}, 5))",
         "iban": f"concat(substr(core, 1, 2), substr({digits}, 3))",
         "ip": f"array_join(transform(sequence(1, 4), i -> {_DRAW} % 254 + 1), '.')",
         "card": f"concat({card}, (10 - {_luhn_sum(f'concat({card}, 0)')} % 10) % 10)",
         "national id": digits,
-        "phone": f"concat(substr(core, 1, 1), substr({digits}, 2))",
+        "phone": f"concat(substr(core, 1, 1), substr({digits}, 2), {more_digits})",
         "name": f"initcap(if(core rlike '\\\\p{{IsCyrillic}}', {syllables['Cyrillic']}, {syllables['Latin']}))",
     }
 
 
-def surrogates(entities: DataFrame, key: str, store: TableStore, max_draws: int = 40) -> DataFrame:
-    """``(kind, core, surrogate)``: one for each distinct entity, never shared and never a real entity."""
+def surrogates(entities: DataFrame, key: str, store: TableStore) -> DataFrame:
+    """``(kind, core, surrogate)``: one for each distinct entity, never shared and never a real entity.
+
+    Entities of a short format that still wait after a few draws get longer
+    surrogates, one character more with every draw, so that all find a free one.
+    """
     secret = hashlib.sha256(key.encode()).hexdigest()
     plain = F.lower(F.col("surrogate"))
     waiting, given = entities, None
-    for attempt in range(max_draws):
+    for attempt in itertools.count():
         digest = F.expr(_DIGEST.format(key=secret))
         cases = " ".join(f"when '{kind}' then {sql}" for kind, sql in _surrogate(attempt).items()).replace("{key}", secret)
         drawn = waiting.withColumn("attempt", F.lit(attempt)).withColumn("digest", digest)
@@ -233,7 +245,6 @@ def surrogates(entities: DataFrame, key: str, store: TableStore, max_draws: int
         waiting = save(drawn.join(fine, ["kind", "core"], "left_anti").select("kind", "core"), store, f"waiting_{attempt}")
         if waiting.isEmpty():
             return given.select("kind", "core", "surrogate")
-    raise ValueError(f"no free surrogates left for some entities after {max_draws} draws")
 
 
 def _given_names(word: Column, key: str) -> Column:
@@ -288,6 +299,7 @@ def replace_personal_data(docs: DataFrame, key: str, store: TableStore | None =
         "array_join(transform(sequence(1, length(body)), i -> if(substr(body, i, 1) rlike '[0-9A-Za-z]', "
         "substr(surrogate, length(regexp_replace(substr(body, 1, i), '[^0-9A-Za-z]', '')), 1), substr(body, i, 1))), '')"
     )
+    filled = F.concat(filled, F.expr("substr(surrogate, length(core) + 1)"))
     new = F.when(F.col("kind").isin(*SPACED), filled).otherwise(F.col("surrogate"))
     entities = parts.join(given, ["kind", "core"]).select("match", "place", "kind", "body", new.alias("new"))
     new = F.when(F.col("kind") == "given", _given_names(F.col("body"), key)).otherwise(F.col("body"))

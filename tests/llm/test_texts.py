@@ -153,6 +153,13 @@ def test_surrogates_differ_where_entities_do(spark):
     assert replace_personal_data(docs.limit(0), "k").count() == 0
 
 
+def test_every_short_mailbox_gets_its_own_surrogate(spark):
+    # made-up addresses that use up all names of two digits
+    docs = spark.createDataFrame([(i, f"{i:02}@mail.example.com") for i in range(100)], "doc_id long, text string")
+    new = [row.text for row in replace_personal_data(docs, "k").collect()]
+    assert len(set(new)) == 100 and not any("mail.example.com" in text for text in new)
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="home"><div class="topNav"><a href=x>Home</a></div>
 <div id="content"><h1>Title &amp; more</h1><p>First  one.<p>Second <b>bold</b> text.<div class="share">Share this</div><p>Third.</div>
 <div class="comments"><p>I like this a lot. Really great article.</p></div><script>var t = "<p>no</p>";</script><footer>&copy; us</footer>"""
