@@ -57,7 +57,8 @@ SYLLABLES = {
     "Cyrillic": "бар бел вал гор дан ждан зор кал лан мир нор пет рас сол тим чер",
 }
 
-_SECRET_NAME = r"(?i:password|passwd|pwd|token|secret|api[_-]?key)\s*[=:]\s*[\"']?"
+_SECRET_WORD = "(?i:password|passwd|pwd|token|secret|api[_-]?key)"
+_SECRET_NAME = _SECRET_WORD + r"\s*[=:]\s*[\"']?"
 
 
 def _any_of(words: str) -> str:
@@ -284,7 +285,7 @@ def replace_personal_data(docs: DataFrame, key: str, store: TableStore | None =
     """
     store = store or fresh_store(docs, "personal-data")
     # few texts hold any of the signs that an entity needs, so most skip the long pattern
-    possible = F.col("text").rlike(rf"[0-9@]|(?i:passw|token|secret|api.?key)|(?<!\p{{L}})(?:{_TITLE}|{_GIVEN})[ -]\p{{L}}")
+    possible = F.col("text").rlike(rf"[0-9@]|{_SECRET_WORD}|(?<!\p{{L}})(?:{_TITLE}|{_GIVEN})[ -]\p{{L}}")
     matches = F.when(possible, F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), matches.alias("matches"))
     found = save(rows.where(F.size("matches") > 0).dropDuplicates(["doc_id", "text_hash"]), store, "found")

@@ -153,6 +153,14 @@ def test_surrogates_differ_where_entities_do(spark):
     assert replace_personal_data(docs.limit(0), "k").count() == 0
 
 
+def test_secrets_are_found_by_each_of_their_names(spark):
+    # made-up passwords without any digit
+    words = ["password", "passwd", "PWD", "pwd", "token", "secret", "api_key", "apikey"]
+    docs = spark.createDataFrame([(i, f"{word}: correcthorsebattery") for i, word in enumerate(words)], "doc_id long, text string")
+    new = {row.doc_id: row.text for row in replace_personal_data(docs, "k").collect()}
+    assert all(new[i].startswith(f"{word}: ") and "horse" not in new[i] for i, word in enumerate(words))
+
+
 def test_every_short_mailbox_gets_its_own_surrogate(spark):
     # made-up addresses that use up all names of two digits
     docs = spark.createDataFrame([(i, f"{i:02}@mail.example.com") for i in range(100)], "doc_id long, text string")
