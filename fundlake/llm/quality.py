@@ -117,13 +117,16 @@ class QualityModel:
 
 
 def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 40, rate: float = 0.1, decay: float = 1e-4) -> QualityModel:
-    """Train all weights and factors by AdaGrad on the log loss of all texts."""
+    """Train all weights and factors by AdaGrad on the log loss of all texts.
+
+    Labels of one kind, or none, tell nothing apart: the model then accepts every text.
+    """
     model = QualityModel()
+    if len(np.unique(labels)) < 2:
+        model.factors[:], model.bias = 0, np.inf
+        return model
     share = (labels.sum() + 1) / (len(labels) + 2)
     model.bias = float(np.log(share / (1 - share)))
-    if labels.min() == labels.max():
-        model.factors[:] = 0
-        return model
     plain = statistics(texts, split_words(texts))
     model.centre, model.scale = plain.mean(axis=0), plain.std(axis=0) + 1e-6
     words, buckets, values, stats = model.features(texts)
@@ -151,7 +154,7 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 40, rate: float = 0.1
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = FIT_ROWS, chars: int = FIT_CHARS) -> QualityModel:
     """A model fitted on a bounded sample of the documents in ``labels`` (``doc_id`` and a 0/1 ``label``)."""
     texts, marks = labelled_sample(docs, labels, label, rows, chars)
-    return fit(texts, marks) if len(marks) else fit(pa.array([""]), np.ones(1))
+    return fit(texts, marks)
 
 
 def with_score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:

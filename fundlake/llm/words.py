@@ -82,11 +82,21 @@ def score_column(model: Broadcast, text: str = "text") -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, chars: int) -> tuple[pa.Array, np.ndarray]:
     """Whole texts and 0/1 labels of at most ``rows`` labelled documents, chosen by a hash of ``doc_id``.
 
-    Documents of more than ``chars`` characters are passed over, so the sample
-    has a known largest size.  Null labels and ids are left out.
+    Documents of at most ``chars`` characters come first.  Longer ones fill the
+    places left, as long as all texts together stay within ``rows * chars``
+    characters, so the sample has a known largest size.  Null labels and ids are
+    left out.
     """
+    size = F.length(F.coalesce("text", F.lit("")))
     chosen = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("_label"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.where(F.length(F.coalesce("text", F.lit(""))) <= chars).select("doc_id", "text")
-    table = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "_label").toArrow().sort_by("doc_id")
+    # repeated rows of one document count together
+    sizes = docs.groupBy("doc_id").agg(F.max(size).alias("_longest"), F.sum(size).alias("_size"))
+    chosen = chosen.join(sizes, "doc_id").orderBy(F.col("_longest") > chars, F.xxhash64("doc_id"), "doc_id").limit(rows)
+    picked, room = [], rows * chars
+    for row in chosen.collect():
+        if row["_size"] <= room:
+            picked.append((row["doc_id"], row["_label"]))
+            room -= row["_size"]
+    chosen = docs.sparkSession.createDataFrame(picked, chosen.select("doc_id", "_label").schema)
+    table = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "_label").toArrow().sort_by("doc_id")
     return table["text"].combine_chunks(), table["_label"].to_numpy().astype(np.float64)

@@ -193,6 +193,17 @@ def test_minimum_cut_is_the_cheapest_labelling():
         assert cost(cheapest_labels(gains.tolist(), ties)) == pytest.approx(best)
 
 
+def test_quality_is_learnt_from_long_texts_and_accepts_all_without_labels(spark):
+    # made-up long texts: sentences are good, rows of signs are not
+    rows = [(i, ("The river runs past the old town. " if i % 2 else "$$ 77 BUY ## ") * (300 + i)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) quality")
+    model = quality.train(docs, labels, rows=100, chars=3000)
+    assert all((row.score >= 0.7) == (row.doc_id % 2 == 1) for row in quality.with_score(docs, model).collect())
+    untrained = quality.train(docs, labels.limit(0))
+    assert all(row.score >= 0.7 for row in quality.with_score(docs, untrained).collect())
+
+
 # Some three hundred toxic texts to learn from leave insults unseen that others use; calling all clean is right for 0.88.
 @pytest.mark.parametrize(("module", "label", "limit", "accuracy"), [(toxicity, "toxic", 0.5, 0.95), (quality, "quality", 0.7, 0.97)])
 def test_classifiers_on_held_out_labels(spark, sf01, module, label, limit, accuracy):
