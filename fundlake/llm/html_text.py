@@ -29,17 +29,23 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements and parts of class, id and role names that tell where a page keeps what.
-ASIDE = frozenset("nav header footer aside form dialog menu figcaption".split())
+ASIDE = frozenset("nav header footer aside dialog menu".split())
 MAIN = frozenset("article main".split())
 ASIDE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisement|adsense|banner|breadcrumbs?|comments?|cookies?|consent|copyright|disclaimer|disqus|"
     r"footer|header|legal|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|outbrain|pagination|popup|promo|"
     r"recommended|related|replies|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|taboola|teaser|toolbar|widget)(?![a-z])"
 )
+# Names that say what a page's layout has beside the element, not what the element is.
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|with|without|no|show|hide)[-_ ]\S+")
 MAIN_NAMES = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story|text)(?![a-z])")
 
 # Log-odds that a block's place in the page adds to its text's own.
 IN_ASIDE, IN_MAIN, BESIDE_MAIN = -9.0, 5.0, -4.0
+# An element that only its names call an aside may wrap the whole page, and so may a form.
+NAMED_ASIDE, IN_FORM = -8.0, -1.5
+# Characters of a sentence, outside links, from which a block is running text.
+RUNNING_CHARS = 80
 # Cost of different labels for neighbours, and for the next block of the same parent, before distance.
 NEXT_COST, SIBLING_COST = 1.5, 1.0
 
@@ -56,6 +62,7 @@ _TAG = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_SIGN = re.compile(r"[\d_]|[^\w .,]")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
@@ -71,12 +78,17 @@ class Block:
 
 
 def _place(name: str, rest: str, above: float) -> float:
-    """Evidence of an element's kind and names; what lies inside an aside stays there."""
-    if above < 0:
-        return above
-    names = " ".join(_CAMEL.sub(" ", a or b or c).lower() for a, b, c in _NAMES.findall(rest)) if "=" in rest else ""
-    if name in ASIDE or names and ASIDE_NAMES.search(names) and name not in ("body", "html", "article", "main"):
+    """Evidence of an element's kind and names; what lies inside an aside stays there, but for a ``main`` in a named one."""
+    if above == IN_ASIDE or name in ASIDE:
         return IN_ASIDE
+    if above == NAMED_ASIDE and name != "main":
+        return above
+    names = " ".join(_CAMEL.sub("-", a or b or c).lower() for a, b, c in _NAMES.findall(rest)) if "=" in rest else ""
+    names = LAYOUT_NAMES.sub("", names)
+    if names and ASIDE_NAMES.search(names) and name not in ("body", "html", "article", "main"):
+        return NAMED_ASIDE
+    if name == "form":
+        return IN_FORM
     return IN_MAIN if name in MAIN or names and MAIN_NAMES.search(names) else above
 
 
@@ -151,15 +163,23 @@ def features(blocks: list[Block]) -> np.ndarray:
     for block in blocks:
         size = len(block.text)
         ends = sum(map(block.text.count, ".!?。")) > 0
-        signs = sum(not (c.isalpha() or c in " .,") for c in block.text[:200]) / min(size, 200)
+        signs = len(_SIGN.findall(block.text)) / size
         rows.append((1.0, np.log1p(size), block.linked / size, float(ends), signs, float(block.heading)))
     return np.array(rows).reshape(-1, len(FEATURES))
 
 
+def _running(block: Block) -> bool:
+    return len(block.text) - block.linked >= RUNNING_CHARS and any(end in block.text for end in ".!?。")
+
+
 def main_blocks(blocks: list[Block], weights: np.ndarray) -> list[bool]:
     """True for the blocks on the content side of the minimum cut."""
     has_main = any(block.place > 0 for block in blocks)
-    place = [block.place or (BESIDE_MAIN if has_main else 0.0) for block in blocks]
+    beside = BESIDE_MAIN if has_main else 0.0
+    # where all running text lies in named asides or forms, they wrap the page and say nothing about its parts
+    wrapped = not any(block.place in (0.0, IN_MAIN) and _running(block) for block in blocks)
+    wrappers = (NAMED_ASIDE, IN_FORM) if wrapped else ()
+    place = [0.0 if block.place in wrappers and _running(block) else block.place or beside for block in blocks]
     # text speaks with a limited voice: no block is long enough to leave its place on its own
     gains = (np.clip(features(blocks) @ weights, -3, 3) + place).tolist()
     ties, latest = [], {}
@@ -184,7 +204,7 @@ def main_text(page: str | None, weights: np.ndarray = START_WEIGHTS) -> str:
 
 def fit_weights(pages: list[str], rounds: int = 200, rate: float = 0.5, decay: float = 0.01) -> np.ndarray:
     """Logistic weights of ``FEATURES``, learnt from pages that name their main part and their asides."""
-    blocks = [block for page in pages for block in blocks_of(page) if block.place]
+    blocks = [block for page in pages for block in blocks_of(page) if block.place not in (0.0, IN_FORM)]
     if not blocks:
         return START_WEIGHTS
     x, y = features(blocks), np.array([block.place > 0 for block in blocks], float)

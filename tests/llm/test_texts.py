@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from fundlake.llm import quality, toxicity
 from fundlake.llm.bpe import ByteBpe
-from fundlake.llm.html_text import extract_main_text, main_text
+from fundlake.llm.html_text import blocks_of, extract_main_text, features, main_text
 from fundlake.llm.min_cut import cheapest_labels
 from fundlake.llm.packing import best_fit, pack_documents
 from fundlake.llm.pii import replace_personal_data
@@ -181,6 +181,28 @@ def test_main_text_of_pages(spark):
     assert sorted((row.page_id, row.text) for row in found) == [(1, expected), (1, expected), (2, ""), (3, ""), (4, "")]
 
 
+STORY = "The river runs past the old town, and the ferry crosses it twice a day. People wait for it at the pier."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form id=form1><div><a href=x>Home</a></div><p>{STORY}</p><p>{STORY}</p></form>",
+        f"<form id=form1><article><p>{STORY}</p><p>{STORY}</p></article></form>",
+        f"<div class='content has-sidebar'><p>{STORY}</p><p>{STORY}</p></div><div class=sidebar><p>Buy this.</p></div>",
+        f"<div class='widget'><p>{STORY}</p><p>{STORY}</p></div><footer>{STORY}</footer>",
+        f"<div class='modal-page'><main><p>{STORY}</p><p>{STORY}</p></main></div>",
+    ],
+)
+def test_wrappers_do_not_hide_the_main_text(page):
+    assert main_text(page) == f"{STORY}\n\n{STORY}"
+
+
+def test_captions_stay_and_signs_count_in_the_whole_block():
+    assert "The old pier." in main_text(f"<article><p>{STORY}</p><figure><figcaption>The old pier.</figcaption></figure></article>")
+    assert features(blocks_of("<p>" + "a" * 200 + "#" * 200))[0][4] == 0.5
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(6)
     for _ in range(30):
