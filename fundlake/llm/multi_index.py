@@ -185,7 +185,8 @@ def nearest_neighbours(
     placed = save(rows.mapInArrow(_place(index), f"vec_id long, embedding {dict(rows.dtypes)['embedding']}, list int, cell int"), store, "placed")
     for i, j, n in placed.groupBy("list", "cell").count().collect():
         index.sizes[i, j] = n
-    wanted = int(np.ceil(visit_share * index.sizes.sum()))
+    # in a short table the share alone can hold fewer than k others beside the query itself
+    wanted = max(int(np.ceil(visit_share * index.sizes.sum())), k + 1)
     list_tiles = F.array(*[F.lit(int(max(1, -(-n // TILE_ROWS)))) for n in index.sizes.sum(axis=1)])
     entries = placed.withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.get(list_tiles, F.col("list"))))
     entries = tiled(entries, ["list", "tile"], ["vec_id", "cell", "embedding"], "entries")

@@ -66,6 +66,11 @@ def test_search_with_all_cells_is_exact_and_short_tables_give_all(spark, vectors
     assert found.groupby("query_id").size().tolist() == [4] * 5
 
 
+def test_short_tables_give_all_neighbours_at_the_usual_share(spark, vectors):
+    rows = table(spark, vectors[:10])
+    assert nearest_neighbours(rows, rows).groupBy("query_id").count().where("count = 9").count() == 10
+
+
 def test_empty_tables(spark):
     empty = table(spark, [], [])
     assert near_duplicate_vectors(empty).count() == 0
