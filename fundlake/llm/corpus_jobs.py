@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from fundlake.llm import quality, toxicity
 from fundlake.llm.embedding_dedup import near_duplicate_vectors
+from fundlake.llm.hidden_markov import text_likelihoods
 from fundlake.llm.html_text import extract_main_text
 from fundlake.llm.line_dedup import drop_repeated_lines
 from fundlake.llm.multi_index import nearest_neighbours
 from fundlake.llm.packing import pack_documents
 from fundlake.llm.pii import replace_personal_data
+from fundlake.llm.prefix_trie import conversation_trie, end_digests
 from fundlake.llm.simhash import near_duplicates
 from fundlake.llm.tokens import decode, encode, read_vocabulary
 
@@ -112,3 +114,17 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def _scores(scored: DataFrame, held_out: Column, limit: float) -> DataFrame:
     scored = scored.select("doc_id", held_out.alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= limit).cast("int"))
+
+
+def text_probabilities(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How likely every document is under a language model; a seventh of the documents is held out of training."""
+    scored = text_likelihoods(read_table(spark, corpus_dir, "documents"), fold(7) != 2)
+    held_out = F.coalesce(fold(7) == 2, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every distinct opening of conversations, what sharing it saves, and a digest of the conversations that end with it."""
+    nodes, ends = conversation_trie(turns, conversations)
+    nodes = nodes.join(end_digests(ends), "node", "left").withColumn("ends_sha256", F.coalesce("digest", F.sha2(F.lit(""), 256)))
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -43,10 +43,10 @@ class Words:
         return fresh
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Cut texts at white space; null and empty texts have no words."""
+def split_words(texts: pa.Array, split: Callable[[pa.Array], pa.Array] = pc.utf8_split_whitespace) -> Words:
+    """Cut texts at white space, as ``split`` knows it; null and empty texts have no words."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    cut = pc.utf8_split_whitespace(texts)
+    cut = split(texts)
     offsets = cut.offsets.to_numpy().astype(np.int64)
     offsets = offsets - offsets[0]
     words = cut.flatten()
