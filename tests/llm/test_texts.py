@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import time
+from hashlib import sha256
 import zlib
 
 import numpy as np
@@ -238,3 +240,45 @@ def test_classifiers_on_held_out_labels(spark, sf01, module, label, limit, accur
     odd = spark.createDataFrame([(1, None, 9.0), (1, "", 9.0), (2, "word " * 50000, 9.0)], "doc_id long, text string, score double")
     assert len({row.score for row in module.with_score(odd, model).collect()}) == 2
     assert module.with_score(odd, module.train(docs.limit(0), labels, label)).count() == 3
+
+
+# Made-up texts, what must be gone from each, and what must stay.
+CONTEXTS = [
+    ("year 2019 2020 2021 2022 revenue 1200 1350 1410 1500 1620", "^$", "^year 2019 2020 2021 2022 revenue 1200 1350 1410 1500 1620$"),
+    ("120 135 1400 160 175 1800", "^$", "^120 135 1400 160 175 1800$"),
+    ("The Christian Science Monitor and Jean Monnet University", "^$", "Christian Science Monitor and Jean Monnet University"),
+    ("A note by colleague Wei Zhang on it", "Wei|Zhang", "^A note by colleague "),
+    ("Then Grace Hopper said so", "Grace|Hopper", "^Then .* said so$"),
+    ("Dear Aisha Khan, hello", "Aisha|Khan", "^Dear .*, hello$"),
+    ("from 2001:0db8:85a3:0000:0000:8a2e:0370:7334 on", "85a3|8a2e", "^from [0-9a-f:]+ on$"),
+    ("the password is hunter2hunter2 now", "hunter2", "^the password is .* now$"),
+    ("the secret is something else", "^$", "^the secret is something else$"),
+    ("Anna Keller left. ANNA KELLER and anna keller came.", "(?i)keller|anna", r"left\. [A-Z]+ [A-Z]+ and [a-z]+ [a-z]+ came\.$"),
+]
+
+
+def test_surroundings_decide(spark):
+    docs = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(CONTEXTS)], "doc_id long, text string")
+    new = {row.doc_id: row.text for row in replace_personal_data(docs, "k").collect()}
+    for i, (text, gone, stays) in enumerate(CONTEXTS):
+        assert not re.search(gone, new[i]), (text, new[i])
+        assert re.search(stays, new[i]), (text, new[i])
+
+
+def test_long_tables_of_numbers_stay_and_take_little_time(spark):
+    numbers = np.random.default_rng(9).integers(100, 10_000, 50_000).astype(str)
+    docs = spark.createDataFrame([(1, " ".join(numbers))], "doc_id long, text string")
+    began = time.time()
+    row = replace_personal_data(docs, "k").first()
+    assert time.time() - began < 30
+    assert row.text == docs.first().text
+
+
+def test_any_column_names_pass_and_plans_hide_the_key(spark):
+    names = ["doc_id", "text", "_doc", "_hash", "id", "doc", "matches", "secret", "new", "names", "n"]
+    docs = spark.createDataFrame([(1, "write to a.b@mail.example.com", *"abcdefghi"), (1, None, *"abcdefghi")], names)
+    found = replace_personal_data(docs, "the key")
+    rows = {row.text: row for row in found.collect()}
+    assert found.columns == [*names, "n_entities"] and len(rows) == 2
+    assert all(list(row)[2:-1] == list("abcdefghi") for row in rows.values())
+    assert sha256(b"the key").hexdigest() not in found._jdf.queryExecution().toString()
