@@ -29,7 +29,7 @@ NO_PAIR = np.int64(1) << 40
 # Bytes of text whose symbols are held at once, unless one text is longer.
 CHUNK_BYTES = 8 << 20
 # Distinct words remembered from earlier batches.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 
 
 def byte_letters() -> list[str]:

@@ -19,7 +19,7 @@ from fundlake.llm.packing import pack_documents
 from fundlake.llm.pii import replace_personal_data
 from fundlake.llm.prefix_trie import conversation_trie, end_digests
 from fundlake.llm.simhash import near_duplicates
-from fundlake.llm.tokens import decode, encode, read_vocabulary
+from fundlake.llm.tokens import read_vocabulary, round_trip
 
 
 # The session setting with the secret that surrogates are derived from, and the value used where it is unset.
@@ -56,14 +56,7 @@ def document_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    vocabulary = read_vocabulary()
-    coded = decode(encode(read_table(spark, corpus_dir, "documents"), vocabulary), vocabulary)
-    return coded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    return round_trip(read_table(spark, corpus_dir, "documents"), read_vocabulary())
 
 
 def surrogate_key(spark: SparkSession) -> str:

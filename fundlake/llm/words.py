@@ -59,10 +59,10 @@ def split_words(texts: pa.Array, split: Callable[[pa.Array], pa.Array] = pc.utf8
     return Words(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), offsets, coded.dictionary)
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in order, in slices of about ``CHUNK_BYTES``."""
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """``texts`` in order, in slices of about ``chunk_bytes``."""
     size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    cuts = [0, *(np.flatnonzero(np.diff(size // CHUNK_BYTES)) + 1).tolist(), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff(size // chunk_bytes)) + 1).tolist(), len(texts)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield texts.slice(a, b - a)
