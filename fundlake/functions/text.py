@@ -34,9 +34,10 @@ def is_blank(text: Column) -> Column:
 def strict_json(text: Column, schema: str) -> Column:
     """``text`` decoded as exactly one JSON value of type ``schema``; null if it is anything else or more.
 
-    Wrapped into an array, text that goes on after the value no longer decodes
-    to one element.  Single quotes and NaN are not JSON.
+    The text is decoded as a member of an object with another member after it,
+    which is only reached if the value ends where the text does.  Single quotes
+    and NaN are not JSON.
     """
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", options)
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
+    wrapped = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"closed":1}')), f"value {schema}, closed int", options)
+    return F.when(wrapped["closed"] == 1, wrapped["value"])

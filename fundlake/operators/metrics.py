@@ -8,8 +8,9 @@ running sums.  A running frame and an as-of frame are both evaluated in one
 pass over each fund's sorted rows, so the whole stage is one hash exchange on
 (category, fund), one sort and two window passes, however long the horizons.
 
-Growth is scaled to an integer (``GROWTH_SCALE``) before it is summed, and
-squares are summed as DECIMAL(38, 0), so window sums are exact: a window of
+Growth is split into whole units and a rest, the rest scaled to an integer
+(``GROWTH_SCALE``), and squares and products are summed as DECIMAL(38, 0), so
+window sums are exact for any growth that prices can show: a window of
 equal values has variance exactly 0, two equal windows give equal variances,
 and a history cut anywhere gives the same window sums (which is what lets an
 incremental update read only a bounded look-back).
@@ -26,8 +27,8 @@ from fundlake import schemas
 from fundlake.functions.dates import day_number, lit_date
 
 GROWTH_SCALE = 10**12
-# Largest daily growth, a hundredfold, that variances tell apart; sums of its squares over a century still fit.
-MAX_GROWTH = 100.0
+# Sums over a century hold squares of whole units up to this; no ratio of two prices of ten digits reaches it.
+MOST_UNITS = 1e15
 FUND = ("category", "fund")
 
 
@@ -48,9 +49,10 @@ def category_latest(nav: DataFrame) -> DataFrame:
 
 def _with_running_sums(rows: DataFrame) -> DataFrame:
     g = F.coalesce(F.col("growth"), F.lit(0.0))
-    # one absurd growth must not end the run for all funds: it counts as the largest that sums can hold
-    held = F.greatest(F.least(g, F.lit(MAX_GROWTH)), F.lit(-MAX_GROWTH))
-    scaled = F.round(held * F.lit(float(GROWTH_SCALE))).cast("decimal(38,0)")
+    # null for nearly all rows, whose growth is below one unit
+    units = F.when(F.abs(g) >= 1, F.signum(g) * F.floor(F.least(F.abs(g), F.lit(MOST_UNITS))))
+    rest = F.when(F.abs(g) > MOST_UNITS, 0.0).otherwise(g - F.coalesce(units, F.lit(0.0)))
+    scaled = F.round(rest * F.lit(float(GROWTH_SCALE))).cast("decimal(38,0)")
     w = Window.partitionBy(*FUND).orderBy("_day")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -63,10 +65,16 @@ def _with_running_sums(rows: DataFrame) -> DataFrame:
         day_number(F.col("date")).alias("_day"),
         g.alias("_g"),
         scaled.alias("_gi"),
+        units.cast("decimal(38,0)").alias("_gu"),
     ).select(
         "*",
-        F.sum(F.col("_gi").cast("long")).over(running).alias("_s1"),
-        F.sum(F.col("_gi") * F.col("_gi")).over(running).alias("_s2"),
+        F.struct(
+            F.sum(F.col("_gi").cast("long")).over(running).alias("rest"),
+            F.sum(F.col("_gi") * F.col("_gi")).over(running).alias("rest2"),
+            F.sum("_gu").over(running).alias("units"),
+            F.sum(F.col("_gu") * F.col("_gu")).over(running).alias("units2"),
+            F.sum(F.col("_gu") * F.col("_gi")).over(running).alias("both"),
+        ).alias("_sums"),
         F.sum((F.col("_g") < 0).cast("long")).over(running).alias("_lose"),
         F.min("_day").over(whole).alias("_first_day"),
         F.max("_day").over(whole).alias("_last_day"),
@@ -82,10 +90,18 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
 
 
-def _variance(s1w: Column, s2w: Column, n: int) -> Column:
-    # 100 * sample variance of the n scaled values; exact integer numerator, then one conversion.
-    num = F.lit(n).cast("decimal(38,0)") * s2w - s1w.cast("decimal(38,0)") * s1w.cast("decimal(38,0)")
-    return num.cast("double") / F.lit(float(n * (n - 1))) / F.lit(float(GROWTH_SCALE) ** 2 / 100.0)
+def _variance(until: Column, before: Column, n: int) -> Column:
+    """100 * sample variance of the n values summed up in ``until`` but not in ``before``."""
+    zero, times = F.lit(0).cast("decimal(38,0)"), F.lit(n).cast("decimal(38,0)")
+    rest, rest2, units, units2, both = (
+        F.coalesce(until[name], zero) - F.coalesce(before[name], zero) for name in ("rest", "rest2", "units", "units2", "both")
+    )
+    rest = rest.cast("decimal(38,0)")
+    # exact integer numerators, each converted once; the last two are 0 unless a growth reaches one unit
+    spread = (times * rest2 - rest * rest).cast("double")
+    spread += (times * both - units * rest).cast("double") * F.lit(2.0 * GROWTH_SCALE)
+    spread += (times * units2 - units * units).cast("double") * F.lit(float(GROWTH_SCALE) ** 2)
+    return spread / F.lit(float(n * (n - 1))) / F.lit(float(GROWTH_SCALE) ** 2 / 100.0)
 
 
 def compute(
@@ -114,15 +130,10 @@ def compute(
     looked = summed.select(
         "*",
         *[_asof("acc_nav", k).alias(f"_a{k}") for k in sorted(acc_offsets)],
-        *[_asof("_s1", k).alias(f"_s1_{k}") for k in sorted(sum_offsets)],
-        *[_asof("_s2", k).alias(f"_s2_{k}") for k in sorted(sum_offsets)],
+        *[_asof("_sums", k).alias(f"_sums_{k}") for k in sorted(sum_offsets)],
         *[_asof("_lose", h + 1).alias(f"_l{h + 1}") for h in schemas.HORIZONS],
     )
     i = F.col("_day") - first
-    zero_dec = F.lit(0).cast("decimal(38,0)")
-
-    def prefix(name: str, k: int, zero: Column) -> Column:
-        return F.coalesce(F.col(f"_{name}_{k}"), zero)
 
     out: list[Column] = []
     for h in schemas.HORIZONS:
@@ -132,13 +143,9 @@ def compute(
         then, before = F.col(f"_a{lag}"), F.col(f"_a{lag + 90}")
         out.append(F.when(i >= lag + 90, _ratio(then - before, before)).alias(f"ret_{q}"))
     for h in schemas.HORIZONS:
-        s1w = F.col("_s1") - prefix("s1", h + 1, F.lit(0).cast("long"))
-        s2w = F.col("_s2") - prefix("s2", h + 1, zero_dec)
-        out.append(F.when(i >= h, _variance(s1w, s2w, h + 1)).alias(f"var_{h}d"))
+        out.append(F.when(i >= h, _variance(F.col("_sums"), F.col(f"_sums_{h + 1}"), h + 1)).alias(f"var_{h}d"))
     for q, lag in schemas.QUARTER_LAGS:
-        s1w = F.col(f"_s1_{lag}") - prefix("s1", lag + 91, F.lit(0).cast("long"))
-        s2w = F.col(f"_s2_{lag}") - prefix("s2", lag + 91, zero_dec)
-        out.append(F.when(i >= lag + 90, _variance(s1w, s2w, 91)).alias(f"var_{q}"))
+        out.append(F.when(i >= lag + 90, _variance(F.col(f"_sums_{lag}"), F.col(f"_sums_{lag + 91}"), 91)).alias(f"var_{q}"))
     for h in schemas.HORIZONS:
         losing = F.col("_lose") - F.coalesce(F.col(f"_l{h + 1}"), F.lit(0).cast("long"))
         out.append(F.when(i >= h, (F.lit(h + 1) - losing) / F.lit(float(h + 1))).alias(f"pos_{h}d"))

@@ -4,7 +4,8 @@ A return ranks by how many peers have a value at or below it; a variance by
 how many have a value at or above it, so a higher rank is better in both and
 ties share the highest rank of their group.  Nulls are neither ranked nor
 counted.  A rank is a count over a RANGE frame ending at the current row's
-peers, which counts ties without a self-join.
+peers, which counts ties without a self-join.  Very large cross-sections are
+ranked in ranges of values, each range on top of the counts of lower ones.
 """
 
 from __future__ import annotations
@@ -17,8 +18,16 @@ from pyspark.sql import functions as F
 from fundlake import schemas
 
 
-def is_variance(metric: str) -> bool:
-    return metric.startswith("var_")
+# Rows of one cross-section that one task ranks, and ranges that a larger one is split into.
+SECTION_ROWS = 200_000
+VALUE_RANGES = 64
+# Accuracy of quantile sketches.
+APPROX_ACCURACY = 10_000
+
+
+def is_risk(metric: str) -> bool:
+    """Variances and drawdowns: the lower, the better."""
+    return metric.startswith(("var_", "mdd_"))
 
 
 def peer_ranks(
@@ -26,36 +35,28 @@ def peer_ranks(
     columns: Sequence[str] = schemas.RANKED_COLUMNS,
     partition: Sequence[str] = ("category", "date"),
     keys: Sequence[str] = schemas.KEY,
+    section_rows: int = SECTION_ROWS,
 ) -> DataFrame:
     """``<m>_rank`` and ``<m>_pct`` for each metric column, per partition.
 
-    The rows are shuffled once on the partition columns, stacked into one
-    (metric, value) row per metric, sorted once, ranked by a single window,
-    and pivoted back by an aggregation that reuses the same partitioning, so
-    ranking 18 metrics costs one exchange and one sort.  Variances are ranked
-    on their negation: counting values at or above v is counting negated
-    values at or below -v.
+    Rows are stacked into one (metric, value) row per metric, ranked, and pivoted
+    back.  Variances and drawdowns are ranked on their negation: counting values
+    at or above v is counting negated values at or below -v.
+
+    Cross-sections of up to ``section_rows`` rows are shuffled once, sorted once
+    and ranked by a single window.  Larger ones are split by value, so no task
+    holds a whole one.  ``metrics`` is read once more to count them, so it should
+    be a stored table.
     """
     cols = list(columns)
-    stacked = F.inline(
-        F.array(
-            *[
-                F.struct(F.lit(i).alias("_m"), (-F.col(c) if is_variance(c) else F.col(c)).alias("_v"))
-                for i, c in enumerate(cols)
-            ]
-        )
-    )
-    long = metrics.repartition(*partition).select(*keys, stacked)
-    by_metric = Window.partitionBy(*partition, "_m")
-    ranked = long.select(
-        *keys,
-        "_m",
-        F.when(
-            F.col("_v").isNotNull(),
-            F.count("_v").over(by_metric.orderBy("_v").rangeBetween(Window.unboundedPreceding, Window.currentRow)),
-        ).alias("_r"),
-        F.count("_v").over(by_metric).alias("_n"),
-    )
+    sizes = metrics.groupBy(*partition).agg(F.count("*").alias("_rows"))
+    large = sizes.where(F.col("_rows") > section_rows).select(*partition)
+    if large.isEmpty():
+        ranked = _ranked_at_once(_stacked(metrics.repartition(*partition), cols, keys), partition)
+    else:
+        small = metrics.join(large, list(partition), "left_anti").repartition(*partition)
+        ranked = _ranked_at_once(_stacked(small, cols, keys), partition)
+        ranked = ranked.union(_ranked_by_ranges(_stacked(metrics.join(large, list(partition), "left_semi"), cols, keys), partition))
     out: list[Column] = []
     for i, c in enumerate(cols):
         mine = F.col("_m") == i
@@ -66,6 +67,45 @@ def peer_ranks(
     return ranked.groupBy(*keys).agg(*out)
 
 
+def _stacked(metrics: DataFrame, columns: list[str], keys: Sequence[str]) -> DataFrame:
+    """One row per metric: its number ``_m`` and the value ``_v`` to rank upwards."""
+    values = [F.struct(F.lit(i).alias("_m"), (-F.col(c) if is_risk(c) else F.col(c)).alias("_v")) for i, c in enumerate(columns)]
+    return metrics.select(*keys, F.inline(F.array(*values)))
+
+
+def _ranked_at_once(long: DataFrame, partition: Sequence[str]) -> DataFrame:
+    by_metric = Window.partitionBy(*partition, "_m")
+    upwards = by_metric.orderBy("_v").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rank = F.when(F.col("_v").isNotNull(), F.count("_v").over(upwards))
+    return long.withColumns({"_r": rank, "_n": F.count("_v").over(by_metric)}).drop("_v")
+
+
+def value_ranges(long: DataFrame, partition: Sequence[str], ranges: int = VALUE_RANGES) -> DataFrame:
+    """Each distinct value of each cross-section and metric once, with its count and the ``_range`` of values it lies in.
+
+    The bounds come from a quantile sketch, so ranges hold about as many values each.
+    """
+    group = [*partition, "_m"]
+    values = long.where(F.col("_v").isNotNull()).groupBy(*group, "_v").agg(F.count("*").alias("_count"))
+    bounds = values.groupBy(*group).agg(F.percentile_approx("_v", [i / ranges for i in range(1, ranges)], APPROX_ACCURACY).alias("_bounds"))
+    below = F.size(F.filter("_bounds", lambda bound: bound < F.col("_v")))
+    return values.join(bounds, group).withColumn("_range", below).drop("_bounds")
+
+
+def _ranked_by_ranges(long: DataFrame, partition: Sequence[str]) -> DataFrame:
+    group = [*partition, "_m"]
+    values = value_ranges(long, partition)
+    totals = values.groupBy(*group, "_range").agg(F.sum("_count").alias("_in_range"))
+    by_metric = Window.partitionBy(*group)
+    lower = F.sum("_in_range").over(by_metric.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    totals = totals.select(*group, "_range", F.coalesce(lower, F.lit(0)).alias("_lower"), F.sum("_in_range").over(by_metric).alias("_n"))
+    within = Window.partitionBy(*group, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = values.withColumn("_r", F.sum("_count").over(within)).join(totals, [*group, "_range"])
+    ranks = ranks.select(*group, "_v", (F.col("_r") + F.col("_lower")).alias("_r"), "_n")
+    # values that are null have neither rank nor count
+    return long.join(ranks, [*group, "_v"], "left").select(*[c for c in long.columns if c != "_v"], "_r", "_n")
+
+
 def peer_counts(metrics: DataFrame, columns: Sequence[str] = schemas.RANKED_COLUMNS) -> DataFrame:
     """Number of non-null values per (category, date, metric): the peer group size."""
     counts = metrics.groupBy("category", "date").agg(*[F.count(m).alias(m) for m in columns])
@@ -85,7 +125,6 @@ def market_wide(metrics: DataFrame, metric: str) -> DataFrame:
 
 # Quantile grid of the approximate percentile: steps of 1/200 keep the error under 0.01.
 APPROX_GRID_STEPS = 200
-APPROX_ACCURACY = 10_000
 
 
 def approx_peer_percentile(metrics: DataFrame, metric: str) -> DataFrame:

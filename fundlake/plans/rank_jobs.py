@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake import schemas
+from fundlake.operators import drawdowns
 from fundlake.operators import metrics as met
 from fundlake.operators import ranks as rk
 from fundlake.plans.stages import FundTables
@@ -141,3 +142,11 @@ def approx_peer_percentile(spark: SparkSession, landing_dir: str, metric: str =
 def approx_category_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Approximate daily quartiles of each return within each category."""
     return rk.approx_quantiles(FundTables(spark, landing_dir).metrics)
+
+
+def fund_drawdowns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Maximum drawdown of every active fund over each horizon, with its peer ranks."""
+    t = FundTables(spark, landing_dir)
+    falls = drawdowns.max_drawdowns(t.nav, start=t.start)
+    falls = t.stage_table(falls, "drawdowns", falls.schema)
+    return falls.join(rk.peer_ranks(falls, [drawdowns.column_name(h) for h in schemas.HORIZONS]), list(schemas.KEY))

@@ -119,9 +119,9 @@ def test_catalog_chunk_parsing(spark):
 
 def test_series_must_be_one_json_array(spark):
     unit = '[{"x":1420387200000,"y":1.0}]'
-    bad_units = [f"{unit} junk", f"{unit},{unit}", '{"x":1420387200000,"y":1.0}', unit.replace("1.0", "NaN"), unit.replace("1.0", '"NaN"'), unit.replace('"', "'")]
+    bad_units = [f"{unit} junk", f"{unit}] junk", f"{unit}],[{unit}", f"{unit},{unit}", '{"x":1420387200000,"y":1.0}', unit.replace("1.0", "NaN"), unit.replace("1.0", '"NaN"'), unit.replace('"', "'")]
     assert reasons(spark, [script(unit=text) for text in bad_units]) == [pl.BAD_UNIT_SERIES] * len(bad_units)
-    bad_accs = ["[[1,1.0]] junk", '[[1,"NaN"]]', '[[1,"1.0"]]', "[[1,true]]", "[[1,[1.0]]]", "[[1]]", "[[1,1.0],3]"]
+    bad_accs = ["[[1,1.0]] junk", "[[1,1.0]]] junk", "[[1,1.0]],[[1,1.0]", '[[1,"NaN"]]', '[[1,"1.0"]]', "[[1,true]]", "[[1,[1.0]]]", "[[1]]", "[[1,1.0],3]"]
     assert reasons(spark, [script(acc=text) for text in bad_accs]) == [pl.BAD_ACC_SERIES] * len(bad_accs)
 
 
@@ -137,7 +137,7 @@ def test_times_outside_the_calendar_have_no_date(spark):
 
 
 def test_catalog_chunks_with_more_than_one_value_or_text_records(spark):
-    chunks = ['var r = [["1","a","b","c"]]; var s = [1];', 'var r = [["1","a","b","c"]] junk;', 'var r = ["[1,2,3,4]",["2","a","b","c"],null];']
+    chunks = ['var r = [["1","a","b","c"]]; var s = [1];', 'var r = [["1","a","b","c"]]] junk;', 'var r = [["1","a","b","c"]] junk;', 'var r = ["[1,2,3,4]",["2","a","b","c"],null];']
     rows = [(i, dt.datetime(2015, 1, 1), text) for i, text in enumerate(chunks)]
     found = catalog_src.parse(spark.createDataFrame(rows, "chunk_id long, fetched_at timestamp, payload string")).orderBy("pos").collect()
-    assert [(row.chunk_id, row.pos, row.fund, row.name, row.label) for row in found] == [(2, 0, None, None, None), (2, 1, "2", "b", "c"), (2, 2, None, None, None)]
+    assert [(row.chunk_id, row.pos, row.fund, row.name, row.label) for row in found] == [(3, 0, None, None, None), (3, 1, "2", "b", "c"), (3, 2, None, None, None)]
