@@ -23,7 +23,7 @@ from fundlake.llm.tokens import read_vocabulary, round_trip
 
 
 # The session setting with the secret that surrogates are derived from, and the value used where it is unset.
-KEY_SETTING, OPEN_KEY = "spark.fundlake.surrogateKey", "not secret"
+KEY_SETTING, OPEN_KEY = "spark.fundlake.surrogateSecret", "not secret"
 # A text is called toxic, or good, from these scores on.
 TOXIC_SCORE, GOOD_SCORE = 0.5, 0.7
 
