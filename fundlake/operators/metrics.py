@@ -18,7 +18,7 @@ incremental update read only a bounded look-back).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -158,6 +158,39 @@ def compute(
     return looked.where(keep).select(*FUND, "date", *out)
 
 
+def over_horizons(nav: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """category, fund, date, horizon, ``ret``, ``var`` and ``pos``: the metrics of :func:`compute` over any horizons.
+
+    One row per observed date of an active fund and horizon that its history
+    covers.  All horizons share one sort of each fund's rows.
+    """
+    days = sorted(set(horizons))
+    if not days or days[0] < 1:
+        raise ValueError("horizons are whole numbers of days from 1 on")
+    rows = nav.join(F.broadcast(category_latest(nav)), "category")
+    looked = _with_running_sums(rows).where(F.col("_last_day") == day_number(F.col("latest")))
+    looked = looked.select(
+        "*",
+        *[_asof("acc_nav", h).alias(f"_a{h}") for h in days],
+        *[_asof("_sums", h + 1).alias(f"_sums_{h}") for h in days],
+        *[_asof("_lose", h + 1).alias(f"_l{h}") for h in days],
+    )
+    found = []
+    for h in days:
+        past = F.col(f"_a{h}")
+        losing = F.col("_lose") - F.coalesce(F.col(f"_l{h}"), F.lit(0).cast("long"))
+        found.append(
+            F.struct(
+                F.lit(h).alias("horizon"),
+                _ratio(F.col("acc_nav") - past, past).alias("ret"),
+                _variance(F.col("_sums"), F.col(f"_sums_{h}"), h + 1).alias("var"),
+                ((F.lit(h + 1) - losing) / F.lit(float(h + 1))).alias("pos"),
+            )
+        )
+    age = F.col("_day") - F.col("_first_day")
+    return looked.select(*FUND, "date", age.alias("_age"), F.inline(F.array(*found))).where(F.col("_age") >= F.col("horizon")).drop("_age")
+
+
 def active_funds(nav: DataFrame) -> DataFrame:
     """(category, fund, latest_date) of funds with a row on their category's latest date."""
     latest = category_latest(nav)

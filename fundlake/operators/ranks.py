@@ -27,7 +27,7 @@ APPROX_ACCURACY = 10_000
 
 def is_risk(metric: str) -> bool:
     """Variances and drawdowns: the lower, the better."""
-    return metric.startswith(("var_", "mdd_"))
+    return metric.split("_")[0] in ("var", "mdd")
 
 
 def peer_ranks(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake import schemas
@@ -122,13 +122,15 @@ def nav_overwrite(
     cutoff: datetime = BATCH_CUTOFF,
     categories: tuple[str, ...] = OVERWRITE_CATEGORIES,
 ) -> DataFrame:
-    """Replace the stored NAV of ``categories`` with a fresh full build; other partitions keep their files."""
+    """Replace the stored NAV of ``categories`` with a fresh full build; other partitions keep their files.
+
+    A category for which the build finds no rows becomes empty.
+    """
     store = TableStore.fresh(spark, "nav-overwrite")
     stored = FundTables(spark, landing_dir, store, payload_filter=F.col("fetched_at") < F.lit(cutoff))
     _ = stored.nav
     rebuild = FundTables(spark, landing_dir, store.child("rebuild")).nav
-    fresh = rebuild.where(F.col("category").isin(list(categories)))
-    sinks.overwrite_partitions(fresh, store.path("nav"), partition_by=("category",), sort_by=("fund", "date"))
+    sinks.replace_categories(rebuild, store.path("nav"), categories, sort_by=("fund", "date"))
     return sinks.read(spark, store.path("nav"), schemas.NAV)
 
 
@@ -270,11 +272,14 @@ def ranks_rerank_range(spark: SparkSession, landing_dir: str, since: str = RERAN
     _ = t.ranks
     day = lit_date(since)
     staged = stage(spark, rk.peer_ranks(t.metrics.where(F.col("date") >= day)), store.path("ranks_rerank"), schemas.RANKS)
-    for name, columns in RANK_TABLES:
-        schema = schemas.sub_schema(schemas.RANKS, columns())
-        kept = sinks.read(spark, store.path(name), schema).where(F.col("date") < day)
-        merged = kept.unionByName(staged.select(*columns()))
-        scratch = store.path(f"{name}_rewrite")
-        sinks.overwrite(merged, scratch, partition_by=("category",), sort_by=("date", "fund"))
-        sinks.overwrite(sinks.read(spark, scratch, schema), store.path(name), partition_by=("category",), sort_by=("date", "fund"))
+    replace_ranks(spark, store, staged, F.col("date") < day)
     return staged
+
+
+def replace_ranks(spark: SparkSession, store: TableStore, rows: DataFrame, keep: Column) -> None:
+    """Put ``rows`` in place of the stored ranks for which ``keep`` does not hold, each table in one step."""
+    for name, columns in RANK_TABLES:
+        stored = sinks.read(spark, store.path(name), schemas.sub_schema(schemas.RANKS, columns()))
+        merged = stored.where(keep).unionByName(rows.select(*columns()))
+        categories = [row.category for row in stored.select("category").union(rows.select("category")).distinct().collect()]
+        sinks.replace_categories(merged, store.path(name), categories, sort_by=("date", "fund"))

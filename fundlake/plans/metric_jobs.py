@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake import schemas
 from fundlake.operators import metrics as met
+from fundlake.operators import ranks as rk
 from fundlake.plans.stages import FundTables
 from fundlake.sources import sinks
 
 # Default category of the cross-section lookup.
 LOOKUP_CATEGORY = "index"
+# Default horizons, in days, of metrics over several years.
+LONG_HORIZONS = (365, 730, 1095, 1825)
 
 
 def metrics_build(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -51,25 +56,24 @@ def dense_daily_nav(spark: SparkSession, landing_dir: str) -> DataFrame:
 def cross_section_lookup(
     spark: SparkSession, landing_dir: str, category: str = LOOKUP_CATEGORY, date: str | None = None
 ) -> DataFrame:
-    """All metric rows of one category on one date, read from the stored metric tables.
+    """All metric rows of one category on one date, by default its latest.
 
-    The category is a partition of each table and rows are sorted by date, so
-    the read touches one partition and, through Parquet statistics, few row groups.
+    The category is a partition of the stored table and its files hold few dates
+    each, so Parquet statistics let the read skip most of them.
     """
     t = FundTables(spark, landing_dir)
-    _ = t.metrics
+    metrics = t.clustered(t.metrics, "metrics", schemas.METRICS)
     if date is None:
-        latest = t.nav.where(F.col("category") == category).agg(F.max("date")).first()[0]
-        day = F.lit(latest)
+        day = F.lit(t.nav.where(F.col("category") == category).agg(F.max("date")).first()[0])
     else:
         day = F.to_date(F.lit(date))
-    key = list(schemas.KEY)
-    parts = []
-    for name, columns in (
-        ("returns", schemas.returns_columns()),
-        ("variances", schemas.variances_columns()),
-        ("positive_rates", schemas.positive_rates_columns()),
-    ):
-        table = sinks.read(spark, t.store.path(name), schemas.sub_schema(schemas.METRICS, columns))
-        parts.append(table.where((F.col("category") == category) & (F.col("date") == day)))
-    return parts[0].join(parts[1], key).join(parts[2], key).select(*schemas.METRICS.fieldNames())
+    return metrics.where((F.col("category") == category) & (F.col("date") == day))
+
+
+def horizon_metrics(spark: SparkSession, landing_dir: str, horizons: Sequence[int] = LONG_HORIZONS) -> DataFrame:
+    """Trailing return, variance and non-losing rate of active funds over any horizons in days, with peer ranks."""
+    t = FundTables(spark, landing_dir)
+    rows = met.over_horizons(t.nav, horizons)
+    rows = t.stage_table(rows, "horizon_metrics", rows.schema)
+    key = [*schemas.KEY, "horizon"]
+    return rows.join(rk.peer_ranks(rows, ["ret", "var"], ["category", "date", "horizon"], key), key)

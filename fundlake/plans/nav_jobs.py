@@ -197,8 +197,9 @@ def ordered_history(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def fund_history_lookup(spark: SparkSession, landing_dir: str, fund: str = LOOKUP_FUND) -> DataFrame:
-    """One fund's stored NAV history in every category it is filed under."""
-    nav = FundTables(spark, landing_dir).nav
+    """One fund's stored NAV history in every category it is filed under, read from files of few funds."""
+    t = FundTables(spark, landing_dir)
+    nav = t.clustered(t.nav, "nav", schemas.NAV)
     return nav.where(F.col("fund") == F.lit(fund)).orderBy("date", "category")
 
 

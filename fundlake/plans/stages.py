@@ -124,6 +124,12 @@ class FundTables:
         sinks.overwrite(df, path, partition_by=("category",), sort_by=("date", "fund"))
         return sinks.read(self.spark, path, schema)
 
+    def clustered(self, df: DataFrame, name: str, schema) -> DataFrame:
+        """Write ``df`` so that a lookup by fund or by date reads few files, and read it back."""
+        path = self.store.path(f"{name}_clustered")
+        sinks.write_clustered(df, path)
+        return sinks.read(self.spark, path, schema)
+
     @cached_property
     def metrics(self) -> DataFrame:
         wide = self.stage_table(met.compute(self.nav, start=self.start), "metrics", schemas.METRICS)

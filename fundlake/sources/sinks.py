@@ -1,12 +1,14 @@
 """Table sinks over Parquet directories and JDBC.
 
 * ``overwrite`` replaces a table as a whole.
-* ``overwrite_partitions`` replaces only the category partitions present in
-  the new rows (dynamic partition overwrite); other partitions keep their files.
+* ``overwrite_partitions`` replaces only the partitions present in the new rows
+  (dynamic partition overwrite); other partitions keep their files.
+* ``replace_categories`` replaces the rows of some categories in one step;
+  other categories keep their files, and a stop leaves the old rows whole.
 * ``append_new`` appends only rows whose key is not stored yet, so a retried
   append after a failure never duplicates a key.
-* ``write_clustered`` range-partitions and sorts rows so Parquet min/max
-  statistics let a lookup by fund or date skip most files and row groups.
+* ``write_clustered`` gives each file a narrow range of funds and of dates, so
+  Parquet min/max statistics let a lookup by either skip most files.
 * ``write_jdbc`` / ``read_jdbc`` move a table through a relational database,
   reading it back with parallel range predicates.
 """
@@ -15,23 +17,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from fundlake.sources import versions
 
 
 def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored table with its declared schema; a table never written reads as empty."""
-    if not _has_data(spark, path):
+    if not versions.exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    replaced = versions.replaced(spark, path)
+    rows = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    if not replaced:
+        return rows
+    # filters on the partition column: no file of a replaced category is read
+    stale = F.col("category").isin([category for held in replaced.values() for category in held])
+    rows = rows.where(~F.coalesce(stale, F.lit(False)))
+    for folder, held in sorted(replaced.items()):
+        rows = rows.unionByName(spark.read.schema(schema).parquet(folder).select(*schema.fieldNames()).where(F.col("category").isin(held)))
+    return rows
 
 
 def overwrite(
@@ -48,10 +54,21 @@ def overwrite(
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+    """Replace only the partitions that ``df`` has rows of, in place."""
     out = df.sortWithinPartitions(*partition_by, *sort_by) if sort_by else df
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
+def replace_categories(df: DataFrame, path: str, categories: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+    """Put the rows of ``df`` in place of all stored rows of ``categories``; its other rows are left out.
+
+    ``df`` may read the table at ``path``: its present files stay as they are.
+    """
+    folder = versions.new_folder(path)
+    overwrite(df.where(F.col("category").isin(list(categories))), folder, ("category",), sort_by)
+    versions.publish(df.sparkSession, path, folder, categories)
+
+
 def append_new(
     spark: SparkSession,
     df: DataFrame,
@@ -68,22 +85,53 @@ def append_new(
     """
     stored = read(spark, path, schema).select(*key)
     fresh = df.join(stored, list(key), "left_anti")
-    out = fresh.sortWithinPartitions(*partition_by, *sort_by) if sort_by else fresh
-    writer = out.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def write_clustered(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = ("category",),
-    cluster_by: Sequence[str] = ("fund", "date"),
-) -> None:
-    """Range-partition on the partition and cluster keys, then sort within each file."""
-    laid_out = df.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(*partition_by, *cluster_by)
-    laid_out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replaced = versions.replaced(spark, path)
+    moved = [category for held in replaced.values() for category in held]
+    parts = [(path, fresh.where(~F.coalesce(F.col("category").isin(moved), F.lit(False))) if moved else fresh)]
+    parts += [(folder, fresh.where(F.col("category").isin(held))) for folder, held in replaced.items()]
+    for folder, rows in parts:
+        out = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
+        writer = out.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+
+
+def _text_position(column: str) -> Column:
+    """A number that grows with the first six bytes of a text."""
+    prefix = F.hex(F.substring(F.col(column).cast("binary"), 1, 6))
+    return F.conv(F.rpad(prefix, 12, "0"), 16, 10).cast("long")
+
+
+def _count_below(bounds: str, value: Column) -> Column:
+    """How many of the numbers in a list are below ``value``; 0 without a list."""
+    return F.greatest(F.size(F.filter(bounds, lambda bound: bound < value)), F.lit(0))
+
+
+def write_clustered(df: DataFrame, path: str, sort_by: Sequence[str] = ("fund", "date"), bits: int = 6, files: int | None = None) -> None:
+    """Write a table so that both one fund's rows and one date's rows lie in few files.
+
+    Funds and dates of each category are cut into 2**``bits`` ranges of about as
+    many rows each, and rows are dealt to files in the order of the two range
+    numbers' interleaved bits.  Of n files of a category, a lookup by fund or by
+    date then opens about the square root of n.  A fund with very many rows
+    still spreads over files, by date.  ``files`` fixes the number of write
+    tasks; by default Spark sizes them.  ``df`` is read twice.
+    """
+    positions = {"_fund_range": _text_position("fund"), "_date_range": F.unix_date("date")}
+    cuts = [i / 2**bits for i in range(1, 2**bits)]
+    # one row per category, each with two short lists
+    bounds = df.groupBy(F.col("category").alias("_of")).agg(*(F.percentile_approx(at, cuts).alias(f"{name}s") for name, at in positions.items()))
+    rows = df.join(F.broadcast(bounds), F.col("category").eqNullSafe(F.col("_of")), "left")
+    for name, at in positions.items():
+        rows = rows.withColumn(name, _count_below(f"{name}s", at))
+    order = F.lit(0)
+    for bit in range(bits):
+        for offset, name in enumerate(positions):
+            order = order + F.shiftleft(F.shiftright(name, bit).bitwiseAND(F.lit(1)), 2 * bit + 1 - offset)
+    keys = [F.col("category"), order]
+    dealt = rows.repartitionByRange(files, *keys) if files else rows.repartitionByRange(*keys)
+    overwrite(dealt.select(*df.columns), path, ("category",), sort_by)
 
 
 def write_jdbc(
