@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake import schemas
@@ -272,14 +272,15 @@ def ranks_rerank_range(spark: SparkSession, landing_dir: str, since: str = RERAN
     _ = t.ranks
     day = lit_date(since)
     staged = stage(spark, rk.peer_ranks(t.metrics.where(F.col("date") >= day)), store.path("ranks_rerank"), schemas.RANKS)
-    replace_ranks(spark, store, staged, F.col("date") < day)
+    for name, columns in RANK_TABLES:
+        stored = sinks.read(spark, store.path(name), schemas.sub_schema(schemas.RANKS, columns()))
+        replace_table(spark, store.path(name), stored.where(F.col("date") < day).unionByName(staged.select(*columns())), ("date", "fund"))
     return staged
 
 
-def replace_ranks(spark: SparkSession, store: TableStore, rows: DataFrame, keep: Column) -> None:
-    """Put ``rows`` in place of the stored ranks for which ``keep`` does not hold, each table in one step."""
-    for name, columns in RANK_TABLES:
-        stored = sinks.read(spark, store.path(name), schemas.sub_schema(schemas.RANKS, columns()))
-        merged = stored.where(keep).unionByName(rows.select(*columns()))
-        categories = [row.category for row in stored.select("category").union(rows.select("category")).distinct().collect()]
-        sinks.replace_categories(merged, store.path(name), categories, sort_by=("date", "fund"))
+def replace_table(spark: SparkSession, path: str, rows: DataFrame, sort_by: tuple[str, ...]) -> None:
+    """Put ``rows``, which may read the table at ``path``, in place of all its rows in one step."""
+    stored = sinks.read(spark, path, schemas.KEY_SCHEMA).select("category")
+    # a handful of categories, from the fixed type dictionary
+    categories = [row.category for row in stored.union(rows.select("category")).distinct().collect()]
+    sinks.replace_categories(rows, path, categories, sort_by)
