@@ -10,7 +10,8 @@ appends to its watermark table last.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ RERANK_FROM = "2026-12-01"
 OVERWRITE_CATEGORIES = ("bond",)
 # Look-back, in days, that every metric needs before the first new date.
 METRIC_LOOKBACK_DAYS = 366
-LATEST = schemas._struct(("category", schemas.StringType()), ("latest", schemas.DateType()))
+# Days before it in which nearly every fund has published.
+LOOKBACK_SLACK_DAYS = 31
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str, schema) -> DataFrame:
@@ -147,32 +149,54 @@ def metrics_increment(
     Per fund, only NAV dated from the last row at or before ``watermark - 366``
     on is read.  Running sums over that slice differ from those over the whole
     history by a constant, so every window difference, and so every metric, is
-    exactly what a full rebuild gives.
+    exactly what a full rebuild gives.  The spans of funds come from the log of
+    NAV appends, or from ``nav`` where the store has none.
     """
     stored = watermarks.read(spark, store, "metrics").withColumnRenamed("watermark", "_w")
-    latest = stage(spark, met.category_latest(nav), store.path("category_latest"), LATEST)
-    spans = met.fund_bounds(nav)
+    spans = watermarks.spans(spark, store, "nav")
+    if spans.isEmpty():
+        spans = met.fund_bounds(nav)
+    spans = stage(spark, spans, store.path("fund_spans"), spans.schema)
+    latest = spans.groupBy("category").agg(F.max("last_date").alias("latest"))
     if active_only:
         # funds that stopped publishing get no metrics, so their history is not read again
         spans = spans.join(latest, "category").where(F.col("last_date") == F.col("latest"))
-    with_w = spans.join(stored, FUND, "left").select(
+    funds = spans.join(stored, FUND, "left").select(
         *FUND, "first_date", "last_date", F.coalesce(F.col("_w"), lit_date(start)).alias("watermark")
     )
-    cutoff = F.date_sub(F.col("watermark"), METRIC_LOOKBACK_DAYS)
-    seeds = (
-        nav.select(*FUND, "date")
-        .join(with_w.select(*FUND, cutoff.alias("_cutoff")), FUND)
-        .where(F.col("date") <= F.col("_cutoff"))
-        .groupBy(*FUND)
-        .agg(F.max("date").alias("_seed"))
-    )
-    fund_state = with_w.join(seeds, FUND, "left").select(
-        "*", F.coalesce(F.col("_seed"), F.col("first_date")).alias("_from")
-    ).drop("_seed")
-    floor = fund_state.agg(F.min("_from")).first()[0]
-    sliced = nav.where(F.col("date") >= F.lit(floor)) if floor is not None else nav
-    rows = sliced.join(fund_state, FUND).where(F.col("date") >= F.col("_from")).drop("_from")
-    return met.compute(rows, start=start, latest=latest, active_only=active_only)
+    return met.compute(_look_back(spark, nav, funds, store), start=start, latest=latest, active_only=active_only)
+
+
+def _look_back(spark: SparkSession, nav: DataFrame, funds: DataFrame, store: TableStore) -> DataFrame:
+    """NAV rows that metrics after each fund's ``watermark`` need, with the columns of ``funds``.
+
+    Nearly all funds are up to date and published shortly before the look-back
+    begins, so dates from then on suffice, by a literal filter on the stored
+    table.  Earlier dates are read only for funds that need them: those that join
+    late, fell behind or were silent for long.
+    """
+    newest = funds.agg(F.max("watermark")).first()[0]
+    if newest is None:
+        return nav.join(funds, FUND)
+    since = newest - timedelta(days=METRIC_LOOKBACK_DAYS + LOOKBACK_SLACK_DAYS)
+    recent = nav.where(F.col("date") >= F.lit(since))
+
+    def with_seeds(rows: DataFrame, of: DataFrame) -> DataFrame:
+        cutoff = F.date_sub("watermark", METRIC_LOOKBACK_DAYS)
+        before = rows.select(*FUND, "date").join(of.select(*FUND, "watermark"), FUND).where(F.col("date") <= cutoff)
+        return of.join(before.groupBy(*FUND).agg(F.max("date").alias("_seed")), FUND, "left")
+
+    state = with_seeds(recent, funds)
+    state = stage(spark, state, store.path("fund_look_backs"), state.schema)
+    reaches_back = F.col("_seed").isNull() & (F.col("first_date") < F.lit(since))
+    parts = [(recent, state.where(~reaches_back))]
+    early = state.where(reaches_back).drop("_seed")
+    if not early.isEmpty():
+        parts.append((nav, with_seeds(nav, early)))
+    needed = [
+        rows.join(of, FUND).where(F.col("date") >= F.coalesce("_seed", "first_date")).drop("_seed") for rows, of in parts
+    ]
+    return reduce(DataFrame.unionByName, needed)
 
 
 def refresh_metrics(spark: SparkSession, store: TableStore, nav: DataFrame, active_only: bool = True) -> DataFrame:
@@ -203,6 +227,7 @@ def metrics_update(spark: SparkSession, landing_dir: str, until: str = STORED_UN
     store = TableStore.fresh(spark, "metrics-update")
     t = FundTables(spark, landing_dir, store)
     write_metric_tables(store, met.compute(t.nav).where(F.col("date") <= lit_date(until)))
+    watermarks.record(store, "nav", t.nav)
     watermarks.record(store, "metrics", sinks.read(spark, store.path("returns"), schemas.KEY_SCHEMA))
     return refresh_metrics(spark, store, t.nav)
 
