@@ -113,3 +113,12 @@ def test_daily_refresh_keeps_old_ranks(spark, sf001):
     kept = refreshed.join(old_ranks.select(*KEY), KEY, "left_semi")
     assert_same_rows(rows_of_spark(kept.select(*old_ranks.columns)), rows_of_spark(old_ranks))
     _ = read_metrics
+
+
+def test_overwrite_takes_the_new_build_for_its_categories_only(spark, sf001):
+    found = inc.nav_overwrite(spark, sf001, categories=("bond",))
+    new = FundTables(spark, sf001).nav.where("category = 'bond'")
+    before = F.col("fetched_at") < F.lit(inc.BATCH_CUTOFF)
+    old = FundTables(spark, sf001, payload_filter=before).nav.where("category <> 'bond'")
+    assert not new.isEmpty() and not old.isEmpty()
+    assert_same_rows(rows_of_spark(found), rows_of_spark(new.unionByName(old)))
