@@ -129,7 +129,9 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, blocks: int
     """Links ``(src, dst)`` that connect all ``distinct`` fingerprints chained by steps of at most ``max_bits`` bits.
 
     A key shared by more than ``TILE`` fingerprints is dealt out in pairs of
-    tiles, so no task needs all fingerprints of a key.
+    tiles, so no task needs all fingerprints of a key.  Every fingerprint has a
+    key for each choice of blocks, many times the rows that Spark estimates, so
+    keys are joined by sorting: broadcast, they would all pass through the driver.
     """
     masks = F.array(*[F.lit(mask) for mask in block_masks(max_bits, blocks)])
     keyed = distinct.select("fingerprint", F.posexplode(masks).alias("choice", "mask")).select(
@@ -138,7 +140,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, blocks: int
     shared = keyed.groupBy("choice", "block").agg(F.count("*").alias("n")).where("n > 1")
     tiles = F.ceil(F.col("n") / TILE).cast("int")
     members = (
-        keyed.join(shared, ["choice", "block"])
+        keyed.join(shared.hint("merge"), ["choice", "block"])
         .withColumn("own", F.pmod(F.xxhash64("fingerprint"), tiles).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .select("choice", "block", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "fingerprint")

@@ -7,7 +7,7 @@ import random
 import xxhash
 
 from fundlake.llm.line_dedup import drop_repeated_lines
-from fundlake.llm.simhash import fingerprint, keep_first, near_duplicates
+from fundlake.llm.simhash import fingerprint, fingerprint_links, keep_first, near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string, n_lines int"
 
@@ -95,3 +95,10 @@ def test_rows_without_id_and_empty_tables(spark):
     assert found == [(0, same), (1, same), (1, same), (2, "")]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_fingerprint_keys_never_pass_through_the_driver(spark, tmp_path):
+    spark.range(300).selectExpr("xxhash64(id) AS fingerprint").write.parquet(str(tmp_path / "distinct"))
+    links = fingerprint_links(spark.read.parquet(str(tmp_path / "distinct")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
