@@ -137,19 +137,22 @@ def nav_revision_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Past NAV values that the provider revised between fetches."""
     t = FundTables(spark, landing_dir)
     readable = t.validation.where(F.col("reason").isNull()).select("fetch_id", "fund", "as_of", "fetched_at")
-    tagged = readable.join(t.worklist, "fund").select("fetch_id", "category")
-    keep = ("category",)
+    newer = Window.partitionBy(*FUND).orderBy("as_of", "fetched_at", "fetch_id")
+    tagged = readable.join(t.worklist, "fund").select("fetch_id", "category", F.row_number().over(newer).alias("turn"))
+    tagged = t.written(tagged, "readable_payloads")
+    keep = ("category", "turn")
     rows = spread(t.scanned.join(tagged, "fetch_id"), t.landed)
     points = pl.aligned_points(pl.parse(rows, keep), keep)
-    # Landed copies of one fetch repeat its points; the fetch_id in the key collapses them.
-    per_payload = points.groupBy("category", "fund", "fetch_id", "date").agg(F.max_by("unit_nav", "pos").alias("unit_nav"))
-    per_payload = per_payload.join(readable.select("fetch_id", "as_of", "fetched_at"), "fetch_id")
-    grouped = per_payload.groupBy("category", "fund", "date").agg(
-        F.countDistinct("fetch_id").alias("n_payloads"),
-        F.countDistinct("unit_nav").alias("n_values"),
+    # Landed copies of one fetch repeat its points; the payload's turn in the key collapses them.
+    per_payload = points.groupBy("category", "fund", "turn", "date").agg(F.max_by("unit_nav", "pos").alias("unit_nav"))
+    # nearly all payloads agree on a date's value, so few rows are left per date
+    per_value = per_payload.groupBy("category", "fund", "date", "unit_nav").agg(F.count("*").alias("_n"), F.max("turn").alias("_turn"))
+    grouped = per_value.groupBy("category", "fund", "date").agg(
+        F.sum("_n").alias("n_payloads"),
+        F.count("*").alias("n_values"),
         F.min("unit_nav").alias("min_unit_nav"),
         F.max("unit_nav").alias("max_unit_nav"),
-        F.max_by("unit_nav", F.struct("as_of", "fetched_at", "fetch_id")).alias("latest_unit_nav"),
+        F.max_by("unit_nav", "_turn").alias("latest_unit_nav"),
     )
     return grouped.where(F.col("n_values") >= 2)
 
