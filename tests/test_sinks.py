@@ -112,3 +112,12 @@ def test_append_new_is_idempotent(spark):
 def test_reading_a_table_never_written_is_empty(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="fundlake-sink-"), "missing")
     assert sinks.read(spark, path, schemas.NAV).count() == 0
+
+
+def test_ranges_are_found_without_going_through_the_list(spark):
+    bounds = spark.createDataFrame([([3, 5, 5, 9, 12, 12, 40],), (None,)], "bounds array<long>")
+    values = spark.createDataFrame([(value,) for value in (None, *range(-1, 45))], "value long")
+    rows = sinks._with_range(bounds.crossJoin(values), "found", "bounds", F.col("value"), 3)
+    assert "lambda" not in rows._jdf.queryExecution().executedPlan().toString()
+    for row in rows.collect():
+        assert row.found == sum(bound < row.value for bound in row.bounds or () if row.value is not None)
