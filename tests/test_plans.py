@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fundlake.operators import metrics as met
 from fundlake.operators import ranks as rk
-from fundlake.plans import payload_jobs
+from fundlake.plans import nav_jobs, payload_jobs
 from fundlake.plans.stages import FundTables
 
 
@@ -37,3 +37,15 @@ def test_fetch_reports_do_not_read_payload_text(spark, sf001):
     for line in scans:
         read = re.search(r"ReadSchema: struct<([^>]*)>", line).group(1)
         assert "payload:" not in read and "fetch_id" in read
+
+
+def test_rank_tasks_are_sized_by_the_values_they_sort(spark, monkeypatch):
+    monkeypatch.setattr(rk, "TASK_VALUES", 100)
+    rows = spark.range(200).selectExpr("'bond' AS category", "cast(id AS string) AS fund", "date '2026-01-01' AS date", "id * 1.0D AS ret", "id * 2.0D AS var")
+    plan = plan_of(rk.peer_ranks(rows, ["ret", "var"]))
+    # 400 values make five tasks, which Spark may not merge
+    assert any("Exchange hashpartitioning" in line and " 5), REPARTITION_BY_NUM" in line for line in plan.splitlines()), plan
+
+
+def test_revisions_are_counted_without_repeating_points(spark, sf001):
+    assert "Expand" not in plan_of(nav_jobs.nav_revision_report(spark, sf001))
