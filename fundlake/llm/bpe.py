@@ -29,7 +29,7 @@ NO_PAIR = np.int64(1) << 40
 # Bytes of text whose symbols are held at once, unless one text is longer.
 CHUNK_BYTES = 8 << 20
 # Distinct words remembered from earlier batches.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 400_000
 
 
 def byte_letters() -> list[str]:
@@ -115,7 +115,10 @@ class ByteBpe:
             sizes = sizes - np.add.reduceat(chosen, starts)
             moved = (np.cumsum(stay) - 1)[at]
             symbols, rank, ends = symbols[stay], rank[stay], ends[stay]
-            new = np.unique(np.concatenate([moved, moved[moved > 0] - 1]))
+            touched = np.zeros(len(symbols), bool)
+            touched[moved] = True
+            touched[moved[moved > 0] - 1] = True
+            new = np.flatnonzero(touched)
             new_ends = ends[new]
             rank[new[new_ends]] = NO_PAIR
             new = new[~new_ends]
@@ -124,9 +127,11 @@ class ByteBpe:
 
     def word_ids(self, words: list[str]) -> Iterator[bytes]:
         """Ids of every word, merging only those not met before."""
+        distinct = dict.fromkeys(words)
         if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
+            # common words are met in every batch, so they stay
+            self.known = {word: self.known[word] for word in distinct if word in self.known}
+        new = [word for word in distinct if word not in self.known]
         if new:
             self.known.update(zip(new, self.merge_words([word.encode() for word in new])))
         return map(self.known.__getitem__, words)
@@ -166,7 +171,7 @@ class ByteBpe:
         offsets = offsets - offsets[0]
         pieces = cut.flatten().dictionary_encode()
         codes = pieces.indices.to_numpy().astype(np.int64)
-        distinct = pieces.dictionary.to_pylist()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         # a text's first piece has no space before it
         first = offsets[:-1]
         openers, opener = np.unique(codes[first], return_inverse=True)

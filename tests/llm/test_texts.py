@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from fundlake.llm import quality, toxicity
+from fundlake.llm import bpe, quality, toxicity
 from fundlake.llm.bpe import ByteBpe
 from fundlake.llm.html_text import blocks_of, extract_main_text, features, main_text
 from fundlake.llm.min_cut import cheapest_labels
@@ -282,3 +282,15 @@ def test_any_column_names_pass_and_plans_hide_the_key(spark):
     assert found.columns == [*names, "n_entities"] and len(rows) == 2
     assert all(list(row)[2:-1] == list("abcdefghi") for row in rows.values())
     assert sha256(b"the key").hexdigest() not in found._jdf.queryExecution().toString()
+
+
+def test_common_words_are_merged_once(monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_WORDS", 3)
+    coder, merged = bpe.ByteBpe(read_vocabulary()), []
+    merge = coder.merge_words
+    monkeypatch.setattr(coder, "merge_words", lambda words: merged.extend(words) or merge(words))
+    texts = [f"the common word{name} again" for name in "abcdef"]
+    together = bpe.ByteBpe(read_vocabulary()).encode_texts(pa.array(texts))
+    for text, ids in zip(texts, together):
+        assert coder.encode_texts(pa.array([text]))[0].tolist() == ids.tolist()
+    assert merged.count(b" common") == 1 and len(coder.known) < 20
