@@ -94,3 +94,14 @@ def test_large_cross_sections_are_ranked_in_ranges(spark):
     stacked = table.where("category = 'index'").select("category", "date", F.lit(0).alias("_m"), F.col("ret_7d").alias("_v"))
     ranges = ranks.value_ranges(stacked, ["category", "date"], ranges=16).groupBy("_range").count().toPandas()["count"]
     assert len(ranges) == 16 and ranges.max() < 0.15 * ranges.sum()
+
+
+def test_variances_with_whole_units_are_right_to_the_last_digit(spark):
+    growths = [round(0.37 * (day % 7) * (-1) ** day, 4) + (day % 11 == 0) * 3.2516 for day in range(60)]
+    found = metrics.compute(nav_table(spark, {"units": [(day, 1.0, growth) for day, growth in enumerate(growths)]})).collect()
+    assert len(found) == 53
+    for row in found:
+        day = (row.date - dt.date(2020, 1, 1)).days
+        window = [round(growth * 1e12) for growth in growths[day - 7 : day + 1]]
+        spread = 8 * sum(value * value for value in window) - sum(window) ** 2
+        assert row.var_7d == float(spread) / 56.0 / 1e22
