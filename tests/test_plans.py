@@ -49,3 +49,12 @@ def test_rank_tasks_are_sized_by_the_values_they_sort(spark, monkeypatch):
 
 def test_revisions_are_counted_without_repeating_points(spark, sf001):
     assert "Expand" not in plan_of(nav_jobs.nav_revision_report(spark, sf001))
+
+
+def test_payloads_are_decoded_only_once_chosen(spark, sf001):
+    t = FundTables(spark, sf001)
+    lines = plan_of(t.points_of(t.choice.select("category", "fund", "fetch_id"))).splitlines()
+    decoding = [i for i, line in enumerate(lines) if "from_json" in line]
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    # a plan lists later steps first
+    assert decoding and max(decoding) < join
