@@ -58,3 +58,7 @@ def test_payloads_are_decoded_only_once_chosen(spark, sf001):
     join = next(i for i, line in enumerate(lines) if "Join" in line)
     # a plan lists later steps first
     assert decoding and max(decoding) < join
+
+
+def test_ranks_never_sort_stacked_rows(spark, sf001):
+    assert "Window" not in plan_of(rk.peer_ranks(FundTables(spark, sf001).metrics))
