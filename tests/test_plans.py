@@ -62,3 +62,11 @@ def test_payloads_are_decoded_only_once_chosen(spark, sf001):
 
 def test_ranks_never_sort_stacked_rows(spark, sf001):
     assert "Window" not in plan_of(rk.peer_ranks(FundTables(spark, sf001).metrics))
+
+
+def test_horizon_tasks_are_sized_by_the_rows_they_yield(spark, sf001):
+    nav = FundTables(spark, sf001).nav
+    rows = nav.count()
+    plan = plan_of(met.over_horizons(nav, [30, 60], task_rows=rows))
+    # two horizons make three tasks, which Spark may not merge
+    assert any("Exchange hashpartitioning(category" in line and " 3), REPARTITION_BY_NUM" in line for line in plan.splitlines()), plan
