@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.scratch import fresh_store, save
-from fundlake.llm.tokens import coder
+from fundlake.llm.tokens import task_coder
 from fundlake.plans.store import TableStore
 
 SEQUENCE_TOKENS = 2048
@@ -40,21 +40,22 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOK
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, piece, start, length, crc = [], [], [], [], []
-            for at, ids in enumerate(coder(shared.value).encode_texts(batch.column(1))):
-                data = ids.astype("<u4").tobytes() + END_ID.to_bytes(4, "little")
-                total = len(data) // 4
-                cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
-                for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    row.append(at)
-                    piece.append(number)
-                    start.append(a)
-                    length.append(b - a)
-                    crc.append(zlib.crc32(data[4 * a : 4 * b]))
-            columns = [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32())]
-            columns += [pa.array(values, pa.int64()) for values in (start, length, crc)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+        with task_coder(shared.value) as own:
+            for batch in batches:
+                row, piece, start, length, crc = [], [], [], [], []
+                for at, ids in enumerate(own.encode_texts(batch.column(1))):
+                    data = ids.astype("<u4").tobytes() + END_ID.to_bytes(4, "little")
+                    total = len(data) // 4
+                    cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
+                    for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                        row.append(at)
+                        piece.append(number)
+                        start.append(a)
+                        length.append(b - a)
+                        crc.append(zlib.crc32(data[4 * a : 4 * b]))
+                columns = [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32())]
+                columns += [pa.array(values, pa.int64()) for values in (start, length, crc)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PIECE)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from hashlib import sha256
 
@@ -28,10 +29,25 @@ def read_vocabulary(path: str | None = None) -> str:
 
 @lru_cache(maxsize=1)
 def coder(vocabulary: str) -> ByteBpe:
-    """One coder per worker process, so words met by earlier tasks are remembered."""
+    """One coder per worker process, so the vocabulary is parsed once."""
     return ByteBpe(vocabulary)
 
 
+@contextmanager
+def task_coder(vocabulary: str) -> Iterator[ByteBpe]:
+    """The process's coder for one task.
+
+    Words it met are forgotten at the end: a worker that waits for other work
+    holds no more than the vocabulary.
+    """
+    own = coder(vocabulary)
+    try:
+        yield own
+    finally:
+        own.known = {}
+        pa.default_memory_pool().release_unused()
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
     """First and second column of ``batches`` in slices of about ``SLICE_BYTES`` of text."""
     for batch in batches:
@@ -50,9 +66,10 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in _slices(batches):
-            ids = [row.astype("<u4").tobytes() for row in coder(shared.value).encode_texts(texts)]
-            yield pa.RecordBatch.from_arrays([rows, pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        with task_coder(shared.value) as own:
+            for rows, texts in _slices(batches):
+                ids = [row.astype("<u4").tobytes() for row in own.encode_texts(texts)]
+                yield pa.RecordBatch.from_arrays([rows, pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
 
@@ -66,15 +83,15 @@ def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = coder(shared.value)
-        for rows, texts in _slices(batches):
-            sizes, digests, decoded = [], [], []
-            for ids in own.encode_texts(texts):
-                sizes.append(len(ids))
-                digests.append(sha256(ids.astype("<u4").tobytes()).hexdigest())
-                decoded.append(sha256(own.decode(ids).encode()).hexdigest())
-            columns = [rows, pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        with task_coder(shared.value) as own:
+            for rows, texts in _slices(batches):
+                sizes, digests, decoded = [], [], []
+                for ids in own.encode_texts(texts):
+                    sizes.append(len(ids))
+                    digests.append(sha256(ids.astype("<u4").tobytes()).hexdigest())
+                    decoded.append(sha256(own.decode(ids).encode()).hexdigest())
+                columns = [rows, pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)

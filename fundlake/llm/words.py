@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Bytes of text looked at together, unless one text is longer.
 CHUNK_BYTES = 8 << 20
+# The same for scoring, which holds some twenty numbers a word.
+SCORE_BYTES = 2 << 20
 
 
 @dataclass
@@ -73,7 +75,7 @@ def score_column(model: Broadcast, text: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [model.value.score(part) for part in chunks(texts)]
+        parts = [model.value.score(part) for part in chunks(texts, SCORE_BYTES)]
         return pa.array(np.concatenate(parts) if parts else np.empty(0), pa.float64())
 
     return score(F.coalesce(text, F.lit("")))

@@ -19,7 +19,7 @@ from fundlake.llm.html_text import blocks_of, extract_main_text, features, main_
 from fundlake.llm.min_cut import cheapest_labels
 from fundlake.llm.packing import best_fit, pack_documents
 from fundlake.llm.pii import replace_personal_data
-from fundlake.llm.tokens import VOCABULARY, decode, encode, read_vocabulary
+from fundlake.llm.tokens import VOCABULARY, coder, decode, encode, read_vocabulary, task_coder
 
 # Made-up texts with odd white space, scripts, marks and repeated letters.
 ODD = [
@@ -294,3 +294,9 @@ def test_common_words_are_merged_once(monkeypatch):
     for text, ids in zip(texts, together):
         assert coder.encode_texts(pa.array([text]))[0].tolist() == ids.tolist()
     assert merged.count(b" common") == 1 and len(coder.known) < 20
+
+
+def test_workers_hold_no_words_between_tasks():
+    with task_coder(read_vocabulary()) as own:
+        assert len(own.encode_texts(pa.array(["some words of a text"]))[0]) and own.known
+    assert coder(read_vocabulary()) is own and not own.known
