@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from fundlake.operators import metrics as met
 from fundlake.operators import ranks as rk
 from fundlake.plans import nav_jobs, payload_jobs
@@ -70,3 +72,10 @@ def test_horizon_tasks_are_sized_by_the_rows_they_yield(spark, sf001):
     plan = plan_of(met.over_horizons(nav, [30, 60], task_rows=rows))
     # two horizons make three tasks, which Spark may not merge
     assert any("Exchange hashpartitioning(category" in line and " 3), REPARTITION_BY_NUM" in line for line in plan.splitlines()), plan
+
+
+def test_growth_is_rounded_without_decimal_text(spark, sf001):
+    assert "round(" not in plan_of(met.compute(FundTables(spark, sf001).nav))
+    values = [0.5, -0.5, 0.49999999999999994, 1.5, -2.5, 2.4999999999, 999999999999.5, -3.0, 0.0]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select(met._rounded(F.col("v")), F.round("v").cast("long"))
+    assert all(ours == theirs for ours, theirs in rows.collect())
