@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import metrics as met
 from fundlake.operators import ranks as rk
-from fundlake.plans import nav_jobs, payload_jobs
+from fundlake.plans import nav_jobs, payload_jobs, rank_jobs
 from fundlake.plans.stages import FundTables
 
 
@@ -79,3 +79,12 @@ def test_growth_is_rounded_without_decimal_text(spark, sf001):
     values = [0.5, -0.5, 0.49999999999999994, 1.5, -2.5, 2.4999999999, 999999999999.5, -3.0, 0.0]
     rows = spark.createDataFrame([(v,) for v in values], "v double").select(met._rounded(F.col("v")), F.round("v").cast("long"))
     assert all(ours == theirs for ours, theirs in rows.collect())
+
+
+def test_latest_screens_store_only_the_latest_rows(spark, sf001):
+    t = FundTables(spark, sf001)
+    ranked = rank_jobs._latest_ranked(t, ("ret_90d",))
+    stored = spark.read.parquet(t.store.path("_stage/latest_metrics"))
+    assert set(stored.columns) == {"category", "fund", "date", "ret_90d"}
+    assert stored.select("category", "date").distinct().count() == stored.select("category").distinct().count()
+    assert ranked.count() == stored.count() > 0
