@@ -81,6 +81,13 @@ def test_growth_is_rounded_without_decimal_text(spark, sf001):
     assert all(ours == theirs for ours, theirs in rows.collect())
 
 
+def test_return_statistics_compute_no_variances(spark, sf001):
+    for job in (rank_jobs.category_daily_stats, rank_jobs.approx_category_quantiles):
+        plan = plan_of(job(spark, sf001))
+        # reading stored metrics would mean that all of them had been computed
+        assert "Window" in plan and "_high" not in plan and "_lose" not in plan
+
+
 def test_latest_screens_store_only_the_latest_rows(spark, sf001):
     t = FundTables(spark, sf001)
     ranked = rank_jobs._latest_ranked(t, ("ret_90d",))
